@@ -5,6 +5,10 @@ runs in a single task.  Here rows are first range-partitioned on the grouping
 and ordering columns, so Spark's sampled range bounds split a large group over
 many tasks; each range numbers its own rows, and a small table of per-range
 counts gives every range the offset of the ranges before it.
+
+Range bounds come from sampling, and a sample of shuffled input can differ
+between two evaluations, so the range of every row is written once to the
+scratch folder and both the counts and the numbering read that copy.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from unitflow.session import Scratch
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -26,6 +32,7 @@ def number_rows(
     start: int | Column = 1,
     name: str = "rn",
     ranges: int | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add ``name`` = start, start + 1, ... within each ``by`` group in ``order``.
 
@@ -40,6 +47,7 @@ def number_rows(
         o for o in order_cols
     ]
     ranged = df.repartitionByRange(n, *range_keys).withColumn("_rng", F.spark_partition_id())
+    ranged = (scratch or Scratch(spark, "ids")).write(ranged, "ranged")
     local = ranged.withColumn(
         "_loc", F.row_number().over(Window.partitionBy("_rng", *by).orderBy(*order_cols))
     )
