@@ -543,3 +543,21 @@ def replay_tables(spark: SparkSession, base: str, commands: DataFrame | None = N
     t = Tables(spark, base)
     state = opening_state(t.units, t.assembled, t.sale_order, t.sale_detail)
     return replay(spark, t.commands if commands is None else commands, state, Dims.of(t), scratch)
+
+
+_STATE_TABLES = ("units", "stock", "sale_lines", "sales", "returned")
+
+
+def save_state(spark: SparkSession, state: ReplayState, folder: str) -> ReplayState:
+    """Write a state as Parquet tables under ``folder``; return it read back."""
+    for name in _STATE_TABLES:
+        getattr(state, name).write.mode("overwrite").parquet(f"{folder}/{name}")
+    spark.createDataFrame([state.counters]).write.mode("overwrite").parquet(f"{folder}/counters")
+    return load_state(spark, folder)
+
+
+def load_state(spark: SparkSession, folder: str) -> ReplayState:
+    """Read a state that ``save_state`` wrote."""
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in _STATE_TABLES}
+    counters = {k: int(v) for k, v in spark.read.parquet(f"{folder}/counters").first().asDict().items()}
+    return ReplayState(counters=counters, **tables)

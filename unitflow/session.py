@@ -8,7 +8,6 @@ the executors that computed it, and later stages read it column-pruned.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,10 +56,21 @@ class Scratch:
         return self.spark.read.parquet(target)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can test local paths."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of folder ``path``; empty when it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath().getName()) for s in fs.listStatus(p)]
