@@ -428,8 +428,10 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
         decided = admitted.filter(F.col("etype").isin(al.TRANSFER, al.SALE)).select(
             "product_id", "seq", "etype", "node", "dest", "dest_in_grp", "qty", "status")
 
-        loop_events = events.filter(F.col("on_loop")).drop("on_loop")
-        if level == 1 and not loop_events.isEmpty():
+        loop_events = events.filter(F.col("on_loop")).drop("on_loop") if level == 1 else None
+        if loop_events is not None and loop_events.isEmpty():
+            loop_events = None
+        if loop_events is not None:
             loop_units = (
                 resident.filter(F.col("on_loop")).select(
                     "product_id", "grp", F.lit(None).cast("bigint").alias("seq"), "node", "serial", "unit_no",
@@ -448,7 +450,8 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
                 "serial", "unit_no", "from_id", "to_id", "amount", "ordinal"))
 
         moves = sc.write(moves, f"moves{level}")
-        decided = sc.write(decided, f"decided{level}")
+        if level == 1 and loop_events is not None:
+            decided = sc.write(decided, f"decided{level}")
         admitted_parts.append(decided)
         move_parts.append(moves)
 
@@ -521,8 +524,10 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
         "seq", F.lit("R").alias("kind"), "reference_no", "product_id", "serial",
         F.lit(None).cast("bigint").alias("unit_no"), F.lit(None).cast("bigint").alias("from_id"),
         F.lit(None).cast("bigint").alias("to_id"), (-F.col("sale_price")).cast(MONEY_TYPE).alias("amount"))
-    movements = a_moves.unionByName(ts_moves.select(*a_moves.columns)).unionByName(r_moves)
-    movements = sc.write(movements, "movements")
+    # The movement table is the union of parts already written (production
+    # units, each level's moves) and the return lines; it is not copied again.
+    movements = a_moves.unionByName(ts_moves.select(*a_moves.columns)).unionByName(
+        sc.write(r_moves, "return_moves"))
     t_ids = sc.write(ts_moves.filter(F.col("kind") == "T").select(
         "seq", "serial", "ordinal", "from_id", "to_id", "amount", "reference_no"), "transfer_moves")
     return ReplayResult(spark, cmds, status, movements, produced, state, t_ids, sc)

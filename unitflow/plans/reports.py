@@ -19,7 +19,10 @@ from unitflow.functions.columns import month_start, seconds_between, sold_label
 from unitflow.plans.replay import ReplayResult, opening_units
 from unitflow.sources.tables import MONEY_TYPE, location_types
 
-ZERO = F.lit(Decimal("0.00")).cast(MONEY_TYPE)
+
+def zero() -> F.Column:
+    """0.00 as money."""
+    return F.lit(Decimal("0.00")).cast(MONEY_TYPE)
 
 
 # --- views ------------------------------------------------------------------
@@ -153,7 +156,7 @@ def node_flow(r: ReplayResult) -> DataFrame:
     return ins.unionByName(outs).groupBy("warehouse_id").agg(
         F.sum("_in").cast("bigint").alias("units_in"), F.sum("_out").cast("bigint").alias("units_out"),
         F.sum("_sold").cast("bigint").alias("units_sold"),
-        F.coalesce(F.sum("_v").cast(MONEY_TYPE), ZERO).alias("value_in"))
+        F.coalesce(F.sum("_v").cast(MONEY_TYPE), zero()).alias("value_in"))
 
 
 def sales_by_store_month(r: ReplayResult) -> DataFrame:
@@ -161,7 +164,7 @@ def sales_by_store_month(r: ReplayResult) -> DataFrame:
     s = r.movements.filter(F.col("kind") == "S").join(r.commands.select("seq", "ts"), "seq")
     return s.groupBy(F.col("from_id").alias("warehouse_id"), month_start(F.col("ts")).alias("month")).agg(
         F.countDistinct("reference_no").alias("orders"), F.count(F.lit(1)).alias("units"),
-        F.coalesce(F.sum("amount").cast(MONEY_TYPE), ZERO).alias("revenue"))
+        F.coalesce(F.sum("amount").cast(MONEY_TYPE), zero()).alias("revenue"))
 
 
 def transfer_volume_by_hop(r: ReplayResult, warehouse: DataFrame) -> DataFrame:

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from unitflow.functions.columns import markup, production_cost, serial_label
 from unitflow.sources.tables import MONEY_TYPE
 
-ZERO = F.lit(Decimal("0.00")).cast(MONEY_TYPE)
+
+def zero() -> F.Column:
+    """0.00 as money."""
+    return F.lit(Decimal("0.00")).cast(MONEY_TYPE)
 
 
 # --- availability -----------------------------------------------------------
@@ -129,7 +132,8 @@ LEFT JOIN product pr ON pr.product_id = p.product_id
 
 def markup_units(units: DataFrame) -> DataFrame:
     """Distinct unit rows with their cost after one markup of 8 percent."""
-    return units.distinct().withColumn("marked_up", markup(F.col("actual_cost")))
+    return units.distinct().select(
+        "serial", "product_id", "warehouse_id", "actual_cost", markup(F.col("actual_cost")).alias("marked_up"))
 
 
 MARKUP_UNITS_SQL = """
@@ -186,7 +190,7 @@ def customer_revenue(sale_order: DataFrame, sale_detail: DataFrame, buyer: DataF
         orders.join(lines, "customer_id", "left").join(names, "customer_id", "left")
         .select("customer_id", "first_name", "last_name", "orders",
                 F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-                F.coalesce(F.col("_rev").cast(MONEY_TYPE), ZERO).alias("revenue"))
+                F.coalesce(F.col("_rev").cast(MONEY_TYPE), zero()).alias("revenue"))
     )
 
 
@@ -211,8 +215,8 @@ def product_margin(sale_detail: DataFrame, assembled: DataFrame) -> DataFrame:
     cost_by_serial = assembled.groupBy("serial").agg(F.sum("production_cost").alias("_c"))
     per = lines.join(cost_by_serial, "serial", "left").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("units_sold"),
-        F.coalesce(F.sum("sale_price").cast(MONEY_TYPE), ZERO).alias("revenue"),
-        F.coalesce(F.sum("_c").cast(MONEY_TYPE), ZERO).alias("cost"),
+        F.coalesce(F.sum("sale_price").cast(MONEY_TYPE), zero()).alias("revenue"),
+        F.coalesce(F.sum("_c").cast(MONEY_TYPE), zero()).alias("cost"),
     )
     return per.withColumn("margin", (F.col("revenue") - F.col("cost")).cast(MONEY_TYPE))
 
