@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitflow.operators import audit, network, sketches
+from unitflow.operators.ids import number_rows
 from unitflow.plans import reports, snapshot
 from unitflow.plans.replay import (
     Dims,
     ReplayResult,
+    distinct_commands,
     opening_state,
+    price_orders,
+    produce,
     replay,
+    valid_production,
+    validate,
 )
 from unitflow.session import Scratch
 from unitflow.sources import ingest
@@ -117,17 +123,48 @@ def unit_location_as_of(spark: SparkSession, base: str, as_of: dt.datetime = MID
 # --- the four procedures, each over its own commands ----------------------------------
 
 def produce_batch(spark: SparkSession, base: str) -> DataFrame:
-    """Every valid production command's units, with work order, serial and cost."""
-    r = _replay(spark, base, _kind(spark, base, "A"), "produce")
-    write_outputs(r, f"{r.scratch.root}/outputs")
-    return r.produced
+    """Every valid production command's units, with work order, serial and cost.
+
+    Production needs no stock, so no allocation runs: the units are exploded
+    from the numbered work orders.  The job writes the new snapshot of the
+    assembly, unit and stock tables and the production ledger rows.
+    """
+    t = Tables(spark, base)
+    dims = Dims.of(t)
+    sc = Scratch(spark, "produce")
+    checked = sc.write(validate(distinct_commands(_kind(spark, base, "A")), dims), "commands")
+    top = t.assembled.agg(F.max("work_id").alias("w"), F.max("assembly_id").alias("a")).first()
+    orders, units = produce(checked, dims, (top["w"] or 0) + 1)
+    units = sc.write(units, "units_made")
+    assembly = number_rows(units, ["seq", "unit_no"], start=(top["a"] or 0) + 1, name="assembly_id", scratch=sc)
+    t.assembled.unionByName(assembly.select(*t.assembled.columns)).write.parquet(sc.path("assembled"))
+    t.units.unionByName(units.select(
+        "serial", "product_id", F.col("factory_id").alias("warehouse_id"),
+        F.col("production_cost").alias("actual_cost"), F.lit(False).alias("is_sold"),
+    )).write.parquet(sc.path("units"))
+    deltas = units.groupBy("product_id", F.col("factory_id").alias("warehouse_id")).agg(
+        F.count(F.lit(1)).alias("delta"))
+    audit.stock_upsert(t.stock, deltas).write.parquet(sc.path("stock"))
+    units.groupBy("seq", "work_id", "product_id", "ts").agg(
+        F.count(F.lit(1)).alias("quantity"), F.sum("production_cost").cast("decimal(18,2)").alias("amount"),
+    ).select("seq", "product_id", F.col("work_id").alias("reference_no"), F.lit("A").alias("kind"), "quantity",
+             "ts", "amount").write.parquet(sc.path("ledger"))
+    return units
 
 
 def factory_holdings(spark: SparkSession, base: str) -> DataFrame:
-    """Units made and their cost per (product, factory): the smallest end-to-end job."""
-    produced = produce_batch(spark, base)
-    return produced.groupBy("product_id", "factory_id").agg(
-        F.count(F.lit(1)).alias("units"), F.sum("production_cost").cast("decimal(18,2)").alias("total_cost"))
+    """Units made and their cost per (product, factory): the smallest end-to-end job.
+
+    All units of one work order share one cost, so the totals are taken per
+    command (quantity x unit cost) without exploding the units.
+    """
+    t = Tables(spark, base)
+    dims = Dims.of(t)
+    checked = validate(distinct_commands(_kind(spark, base, "A")), dims)
+    priced = price_orders(valid_production(checked), dims)
+    return priced.groupBy("product_id", F.col("warehouse_id").alias("factory_id")).agg(
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(F.col("quantity") * F.col("production_cost")).cast("decimal(18,2)").alias("total_cost"))
 
 
 def _batch_summary(r: ReplayResult, ref_name: str) -> DataFrame:

@@ -35,7 +35,7 @@ def _edges(warehouse: DataFrame, scratch: Scratch) -> DataFrame:
     edges = nodes.join(ids, nodes.supplier_id == ids._pid, "left").select(
         "warehouse_id", "supplier_id", "type_id", F.col("_pid").alias("parent")
     )
-    return scratch.write(edges, "edges")
+    return scratch.keep(edges, "edges")
 
 
 def _propagate(edges: DataFrame, seed: DataFrame, scratch: Scratch) -> DataFrame:
@@ -51,7 +51,7 @@ def _propagate(edges: DataFrame, seed: DataFrame, scratch: Scratch) -> DataFrame
             "warehouse_id", "end_kind", "end_node",
             (F.col("_plevel") + 1).alias("level"), F.col("warehouse_id").alias("grp"),
         )
-        frontier = scratch.write(children, "level")
+        frontier = scratch.keep(children, "level")
         if frontier.isEmpty():
             break
         parts.append(frontier)
@@ -80,10 +80,10 @@ def network_paths(warehouse: DataFrame, scratch: Scratch) -> DataFrame:
         F.lit(1).alias("level"),
         F.col("warehouse_id").alias("grp"),
     )
-    seed = scratch.write(seed, "roots")
+    seed = scratch.keep(seed, "roots")
     reached = _propagate(edges, seed, scratch)
     rest = edges.join(reached.select("warehouse_id"), "warehouse_id", "left_anti")
-    rest = scratch.write(rest, "unreached")
+    rest = scratch.keep(rest, "unreached")
     n_rest = rest.count()
     if n_rest == 0:
         return scratch.write(reached, "paths")
@@ -93,7 +93,7 @@ def network_paths(warehouse: DataFrame, scratch: Scratch) -> DataFrame:
     anc = rest.select("warehouse_id", F.col("parent").alias("anc"))
     for _ in range(rounds):
         step = anc.select(F.col("warehouse_id").alias("_a"), F.col("anc").alias("_a2"))
-        anc = scratch.write(
+        anc = scratch.keep(
             anc.join(step, anc.anc == step._a).select("warehouse_id", F.col("_a2").alias("anc")),
             "jump",
         )
@@ -104,13 +104,13 @@ def network_paths(warehouse: DataFrame, scratch: Scratch) -> DataFrame:
     )
     for _ in range(rounds):
         other = loop.select(F.col("warehouse_id").alias("_w"), F.col("p").alias("_p"), F.col("m").alias("_m"))
-        loop = scratch.write(
+        loop = scratch.keep(
             loop.join(other, loop.p == other._w).select(
                 "warehouse_id", F.col("_p").alias("p"), F.least("m", "_m").alias("m")
             ),
             "loopmin",
         )
-    loop_seed = scratch.write(
+    loop_seed = scratch.keep(
         loop.select(
             "warehouse_id", F.lit("cycle").alias("end_kind"), F.col("warehouse_id").alias("end_node"),
             F.lit(1).alias("level"), F.col("m").alias("grp"),

@@ -155,24 +155,37 @@ def validate(cmds: DataFrame, dims: Dims) -> DataFrame:
     )
 
 
-def produce(checked: DataFrame, dims: Dims, next_work: int) -> tuple[DataFrame, DataFrame]:
-    """Work orders and units of the valid production commands.
+def price_orders(orders: DataFrame, dims: Dims) -> DataFrame:
+    """Production commands with the factory's name and the unit cost.
 
-    Returns (orders: seq, work_id) and units: seq, work_id, unit_no, serial,
-    product_id, factory_id, ts, production_cost.
+    Unit cost = base cost x (1 + the factory country's tax), rounded half up
+    to cents; 0.00 when the cost, the country or the tax is missing.
     """
-    valid = checked.filter((F.col("kind") == "A") & ~F.col("bad"))
-    orders = number_rows(valid.select("seq", "ts", "product_id", "quantity", "warehouse_id"),
-                         ["seq"], start=next_work, name="work_id")
     fac = dims.warehouse.select(
         F.col("warehouse_id"), F.col("warehouse_name").alias("_fname"), F.col("country_id").alias("_fc")
     )
     tax = dims.country.select(F.col("country_id").alias("_fc"), "tax")
     prod = F.broadcast(dims.product.select("product_id", F.col("production_cost").alias("_base")))
-    priced = (
+    return (
         orders.join(fac, "warehouse_id", "left").join(tax, "_fc", "left").join(prod, "product_id", "left")
         .withColumn("production_cost", production_cost(F.col("_base"), F.col("tax")))
+        .drop("_fc", "_base", "tax")
     )
+
+
+def valid_production(checked: DataFrame) -> DataFrame:
+    return checked.filter((F.col("kind") == "A") & ~F.col("bad")).select(
+        "seq", "ts", "product_id", "quantity", "warehouse_id")
+
+
+def produce(checked: DataFrame, dims: Dims, next_work: int) -> tuple[DataFrame, DataFrame]:
+    """Work orders and units of the valid production commands.
+
+    Returns (orders: seq, work_id) and units: seq, work_id, unit_no, serial,
+    product_id, factory_id, ts, production_cost.
+    """
+    orders = number_rows(valid_production(checked), ["seq"], start=next_work, name="work_id")
+    priced = price_orders(orders, dims)
     units = priced.select(
         "seq", "work_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("quantity") - 1)).alias("unit_no"),
         "_fname", "product_id", F.col("warehouse_id").alias("factory_id"), "ts", "production_cost",
