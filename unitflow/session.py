@@ -49,14 +49,6 @@ class Scratch:
         self._n += 1
         return f"{self.root}/{self._n:03d}-{name}"
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Materialise a small, dimension-sized ``df`` in executor memory (spilling
-        to disk); cheaper than a written table for the many tiny steps of a walk
-        over the warehouse tree.  Lost blocks are recomputed from the lineage."""
-        kept = df.persist()
-        kept.count()
-        return kept
-
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet and return a DataFrame reading it back."""
         target = self.path(name)
