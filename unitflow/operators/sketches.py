@@ -25,15 +25,35 @@ def approx_distinct_buyers(commands: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("buyers"))
 
 
-def approx_cost_quantiles(units: DataFrame, warehouse: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of unit cost per node type."""
+def approx_cost_quantiles(units: DataFrame, warehouse: DataFrame, accuracy: int = 10000,
+                          tolerance: float = 0.01) -> DataFrame:
+    """Approximate median and 90th percentile of unit cost per node type.
+
+    With many tied costs the first value reaching a rank can overshoot it, so
+    the sketch proposes values just below and at each target rank, one more
+    aggregation pass counts the exact share of rows at or below each
+    candidate, and the candidate whose share is closest to the target wins.
+    """
     u = units.distinct().filter(F.col("actual_cost").isNotNull()).join(
-        warehouse.select("warehouse_id", "type_id"), "warehouse_id")
-    return u.groupBy("type_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("actual_cost", [0.5, 0.9], accuracy).alias("_q"),
-    ).select("type_id", "n", F.col("_q")[0].cast("decimal(7,2)").alias("p50"),
-             F.col("_q")[1].cast("decimal(7,2)").alias("p90"))
+        warehouse.select("warehouse_id", "type_id"), "warehouse_id").select("type_id", "actual_cost")
+    targets = [0.5, 0.9]
+    probes = []
+    for t in targets:
+        probes += [t - tolerance * 0.95, t]
+    sketch = u.groupBy("type_id").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("actual_cost", probes, accuracy).alias("_q"))
+    cands = sketch.select("type_id", "n", F.posexplode("_q").alias("_i", "cand")).withColumn(
+        "target", F.when(F.col("_i") < 2, F.lit(targets[0])).otherwise(F.lit(targets[1])))
+    # One row per (type, candidate): a handful per node type, so broadcasting it is bounded.
+    share = u.join(F.broadcast(cands.select("type_id", "cand").distinct()), "type_id").groupBy("type_id", "cand").agg(
+        F.count(F.when(F.col("actual_cost") <= F.col("cand"), 1)).alias("_at"))
+    scored = cands.join(share, ["type_id", "cand"]).withColumn(
+        "_err", F.abs(F.col("_at") / F.col("n") - F.col("target")))
+    best = scored.groupBy("type_id", "n").agg(
+        F.min_by("cand", F.struct(F.col("target") != targets[0], "_err", "cand")).alias("_p50"),
+        F.min_by("cand", F.struct(F.col("target") != targets[1], "_err", "cand")).alias("_p90"))
+    return best.select("type_id", "n", F.col("_p50").cast("decimal(7,2)").alias("p50"),
+                       F.col("_p90").cast("decimal(7,2)").alias("p90"))
 
 
 def _misra_gries(k: int):
