@@ -272,6 +272,26 @@ def replay_invariant_check(spark: SparkSession, base: str) -> DataFrame:
     return reports.replay_invariant_check(_replay(spark, base), Tables(spark, base).units)
 
 
+# --- models ---------------------------------------------------------------------------
+
+def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Daily units asked for per product and retail store, four weeks past the log."""
+    from unitflow.plans import models
+
+    t = Tables(spark, base)
+    span = t.commands.agg(F.min(F.to_date("ts")).alias("a"), F.max(F.to_date("ts")).alias("b")).first()
+    history = models.sales_history(t.commands, t.sale_order, t.sale_detail, t.units, t.warehouse)
+    return models.demand_forecast(history, span["a"], span["b"])
+
+
+def return_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    """Chance that each sale request of the log is returned, learned from the opening sales."""
+    from unitflow.plans import models
+
+    t = Tables(spark, base)
+    return models.return_risk(t.sale_order, t.sale_detail, t.commands, t.units)
+
+
 # --- the network ---------------------------------------------------------------------
 
 def supply_chain(spark: SparkSession, base: str, view_name: str = "supply_chain") -> DataFrame:
