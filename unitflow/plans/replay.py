@@ -178,21 +178,38 @@ def valid_production(checked: DataFrame) -> DataFrame:
         "seq", "ts", "product_id", "quantity", "warehouse_id")
 
 
+def work_orders(checked: DataFrame, dims: Dims, next_work: int) -> DataFrame:
+    """Valid production commands numbered as work orders and priced.
+
+    Columns: seq, work_id, product_id, factory_id, ts, quantity, production_cost
+    (per unit) and the factory's name.
+    """
+    orders = number_rows(valid_production(checked), ["seq"], start=next_work, name="work_id")
+    return price_orders(orders, dims).select(
+        "seq", "work_id", "product_id", F.col("warehouse_id").alias("factory_id"), "ts", "quantity",
+        "production_cost", F.col("_fname").alias("factory_name"))
+
+
+def explode_units(orders: DataFrame, take: F.Column | None = None) -> DataFrame:
+    """The units of work orders: unit_no 0 .. quantity - 1 (or the first ``take``).
+
+    serial = factory code + 12-digit work order + 7-digit unit number.
+    """
+    n = F.col("quantity") if take is None else take
+    return orders.filter(n > 0).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1)).alias("unit_no")
+    ).withColumn("serial", unit_serial(F.col("factory_name"), F.col("work_id"), F.col("unit_no")))
+
+
 def produce(checked: DataFrame, dims: Dims, next_work: int) -> tuple[DataFrame, DataFrame]:
     """Work orders and units of the valid production commands.
 
     Returns (orders: seq, work_id) and units: seq, work_id, unit_no, serial,
     product_id, factory_id, ts, production_cost.
     """
-    orders = number_rows(valid_production(checked), ["seq"], start=next_work, name="work_id")
-    priced = price_orders(orders, dims)
-    units = priced.select(
-        "seq", "work_id", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("quantity") - 1)).alias("unit_no"),
-        "_fname", "product_id", F.col("warehouse_id").alias("factory_id"), "ts", "production_cost",
-    ).select(
-        "seq", "work_id", "unit_no", unit_serial(F.col("_fname"), F.col("work_id"), F.col("unit_no")).alias("serial"),
-        "product_id", "factory_id", "ts", "production_cost",
-    )
+    orders = work_orders(checked, dims, next_work)
+    units = explode_units(orders).select(
+        "seq", "work_id", "unit_no", "serial", "product_id", "factory_id", "ts", "production_cost")
     return orders.select("seq", "work_id"), units
 
 
@@ -353,9 +370,11 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
     """Apply ``commands`` in seq order to ``state``; see the module docstring."""
     sc = scratch or Scratch(spark, "replay")
     cmds = sc.write(validate(distinct_commands(commands), dims), "commands")
-    orders, produced = produce(cmds, dims, state.counters["work"])
-    produced = sc.write(produced, "produced")
-    orders = sc.write(orders, "work_orders")
+    # Work orders stay at the command level; units are exploded only where needed.
+    priced = sc.write(work_orders(cmds, dims, state.counters["work"]), "work_orders")
+    orders = priced.select("seq", "work_id")
+    produced = explode_units(priced).select(
+        "seq", "work_id", "unit_no", "serial", "product_id", "factory_id", "ts", "production_cost")
 
     paths = network_paths(dims.warehouse, sc).select(
         F.col("warehouse_id").alias("node"), "level", "grp",
@@ -403,10 +422,9 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
     resident = sc.write(number_rows(
         resident, [F.col("arr_seq").asc_nulls_first(), F.col("arr_ord").asc_nulls_first(), F.col("serial")],
         by=["product_id", "node"], name="rank"), "resident")
-    made_units = produced.select(
-        "product_id", F.col("factory_id").alias("node"), "seq", "serial", "unit_no",
-        F.col("production_cost").alias("cost"), (F.col("unit_no") + 1).alias("ordinal"),
-    )
+    made_orders = priced.select(
+        "product_id", F.col("factory_id").alias("node"), "seq", "work_id", "quantity", "factory_name",
+        F.col("production_cost").alias("cost"))
 
     admitted_parts: list[DataFrame] = []
     move_parts: list[DataFrame] = []
@@ -426,15 +444,21 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
         admitted = sc.write(al.admit(tree_events), f"admitted{level}")
 
         inflow_start = admitted.filter(F.col("etype") == al.INFLOW).select("seq", "start")
-        units_here = resident.filter(lvl & ~F.col("on_loop")).select(
-            "product_id", "node", "rank", "serial", "unit_no", "cost")
+        # Only units ranked within a node's admitted departures can move; the
+        # rest stay put and never enter the matching join.
+        departs = admitted.filter((F.col("status") == al.OK) & F.col("etype").isin(al.TRANSFER, al.SALE)).groupBy(
+            "product_id", "node").agg(F.sum("qty").alias("_d"))
+        units_here = resident.filter(lvl & ~F.col("on_loop")).join(departs, ["product_id", "node"]).filter(
+            F.col("rank") <= F.col("_d")).select("product_id", "node", "rank", "serial", "unit_no", "cost")
+        made_here = made_orders.join(inflow_start, "seq").join(departs, ["product_id", "node"])
         units_here = units_here.unionByName(
-            made_units.join(inflow_start, "seq").select(
-                "product_id", "node", (F.col("start") + F.col("ordinal")).alias("rank"), "serial", "unit_no",
+            explode_units(made_here, F.least(F.col("quantity"), F.col("_d") - F.col("start"))).select(
+                "product_id", "node", (F.col("start") + F.col("unit_no") + 1).alias("rank"), "serial", "unit_no",
                 "cost"))
         if arriving_units is not None:
             units_here = units_here.unionByName(
-                arriving_units.join(inflow_start, "seq").select(
+                arriving_units.join(inflow_start, "seq").join(departs, ["product_id", "node"]).filter(
+                    F.col("start") + F.col("ordinal") <= F.col("_d")).select(
                     "product_id", "node", (F.col("start") + F.col("ordinal")).alias("rank"), "serial",
                     "unit_no", "cost"))
         moves = al.match_units(units_here, al.slots_of(admitted))
@@ -450,9 +474,9 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
                     "product_id", "grp", F.lit(None).cast("bigint").alias("seq"), "node", "serial", "unit_no",
                     F.col("cost").alias("amount"), F.lit(None).cast("bigint").alias("ordinal"),
                     F.col("arr_seq").alias("u_arr_seq"), F.col("arr_ord").alias("u_arr_ord"))
-                .unionByName(made_units.join(paths.filter("on_loop"), "node").select(
+                .unionByName(explode_units(made_orders.join(paths.filter("on_loop"), "node")).select(
                     "product_id", "grp", "seq", "node", "serial", "unit_no", F.col("cost").alias("amount"),
-                    "ordinal", F.lit(None).cast("bigint").alias("u_arr_seq"),
+                    (F.col("unit_no") + 1).alias("ordinal"), F.lit(None).cast("bigint").alias("u_arr_seq"),
                     F.lit(None).cast("bigint").alias("u_arr_ord")))
             )
             sim = sc.write(al.simulate_loops(loop_events, loop_units), "loops")
