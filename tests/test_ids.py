@@ -24,3 +24,17 @@ def test_global_numbering(spark):
     df = spark.range(0, 2000).select((F.col("id") * 13 % 2000).alias("seq"))
     got = sorted((r["seq"], r["rn"]) for r in number_rows(df, ["seq"], start=1).collect())
     assert got == [(i, i + 1) for i in range(2000)]
+
+
+def test_running_total_matches_a_loop(spark):
+    from unitflow.operators.ids import running_total
+
+    # Mostly one hot key, values of both signs.
+    rows = [(0 if i % 4 else i % 3, i, (i * 7) % 5 - 2) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k bigint, seq bigint, d bigint").repartition(3)
+    got = {(r.k, r.seq): r.total for r in running_total(df, "d", ["seq"], by=["k"], ranges=5).collect()}
+    want, acc = {}, {}
+    for k, seq, d in sorted(rows, key=lambda x: (x[0], x[1])):
+        acc[k] = acc.get(k, 0) + d
+        want[(k, seq)] = acc[k]
+    assert got == want

@@ -358,7 +358,7 @@ def assign_country_tax(spark: SparkSession, base: str, seed: int = 42) -> DataFr
 def command_defaults(spark: SparkSession, base: str) -> DataFrame:
     from unitflow.functions.columns import anonymous_customer, return_location, return_reason
 
-    c = Tables(spark, base).commands.dropDuplicates(["seq"])
+    c = Tables(spark, base).commands.distinct()
     return c.select(
         "seq", "kind",
         F.when(F.col("kind") == "S", anonymous_customer(F.col("customer_id"), F.col("seq")))

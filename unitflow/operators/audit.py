@@ -256,7 +256,7 @@ def stock_precheck(commands: DataFrame, warehouse: DataFrame, stock: DataFrame)
     The source's order of guards: short stock first (a three-valued '<', so a
     null quantity passes it), then a missing counter.
     """
-    t = commands.dropDuplicates(["seq"]).filter(F.col("kind") == "T")
+    t = commands.distinct().filter(F.col("kind") == "T")
     sup = warehouse.select(F.col("warehouse_id"), "supplier_id")
     counters = stock.select(F.col("product_id"), F.col("warehouse_id").alias("supplier_id"),
                             F.col("quantity").alias("counter"))
@@ -294,7 +294,7 @@ def stock_upsert(stock: DataFrame, deltas: DataFrame) -> DataFrame:
 
 def production_deltas(commands: DataFrame, warehouse: DataFrame, product: DataFrame) -> DataFrame:
     """Stock raised by valid production commands, per (product, factory)."""
-    a = commands.dropDuplicates(["seq"]).filter((F.col("kind") == "A") & (F.col("quantity") >= 1))
+    a = commands.distinct().filter((F.col("kind") == "A") & (F.col("quantity") >= 1))
     a = a.join(F.broadcast(product.select("product_id")), "product_id", "left_semi").join(
         warehouse.filter(F.col("type_id") == 1).select("warehouse_id"), "warehouse_id", "left_semi")
     return a.groupBy("product_id", "warehouse_id").agg(F.sum("quantity").alias("delta"))

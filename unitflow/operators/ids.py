@@ -25,6 +25,41 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def running_total(
+    df: DataFrame,
+    value: str | Column,
+    order: Sequence[str | Column],
+    by: Sequence[str] = (),
+    name: str = "total",
+    ranges: int | None = None,
+    scratch: Scratch | None = None,
+) -> DataFrame:
+    """Add ``name`` = the sum of ``value`` over the group's rows up to and
+    including this one, in ``order``; a large group is split over tasks."""
+    spark = df.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by = list(by)
+    order_cols = _cols(order)
+    val = F.col(value) if isinstance(value, str) else value
+    ranged = df.withColumn("_val", val).repartitionByRange(n, *[F.col(c) for c in by], *order_cols).withColumn(
+        "_rng", F.spark_partition_id())
+    ranged = (scratch or Scratch(spark, "ids")).write(ranged, "ranged")
+    upto = Window.partitionBy("_rng", *by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_loc", F.sum("_val").over(upto))
+    sums = local.groupBy("_rng", *by).agg(F.sum("_val").alias("_cnt"))
+    before = Window.partitionBy(*by).orderBy("_rng").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        F.col("_rng").alias("_orng"),
+        *[F.col(c).alias(f"_o_{c}") for c in by],
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+    )
+    cond = F.col("_rng") == F.col("_orng")
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    return local.join(offsets, cond, "inner").withColumn(name, F.col("_off") + F.col("_loc")).drop(
+        "_rng", "_loc", "_orng", "_off", "_val", *[f"_o_{c}" for c in by])
+
+
 def number_rows(
     df: DataFrame,
     order: Sequence[str | Column],

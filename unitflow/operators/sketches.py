@@ -19,7 +19,7 @@ from unitflow.functions.columns import month_start
 
 def approx_distinct_buyers(commands: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per selling node and month of the sale commands."""
-    s = commands.dropDuplicates(["seq"]).filter(
+    s = commands.distinct().filter(
         (F.col("kind") == "S") & F.col("warehouse_id").isNotNull() & F.col("customer_id").isNotNull())
     return s.groupBy("warehouse_id", month_start(F.col("ts")).alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("buyers"))
@@ -85,7 +85,7 @@ def approx_heavy_hitters(commands: DataFrame, share: float = 0.01, k: int = 2000
     merged summary undercounts any pair by at most N / (k + 1), so pairs are
     reported when their estimate reaches share x N - N / (k + 1).
     """
-    rows = commands.dropDuplicates(["seq"]).filter(
+    rows = commands.distinct().filter(
         F.col("kind").isin("A", "T", "S") & F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull()
     ).select("product_id", "warehouse_id")
     summaries = rows.mapInPandas(_misra_gries(k), "product_id bigint, warehouse_id bigint, c bigint")

@@ -117,8 +117,9 @@ def opening_state(units: DataFrame, assembled: DataFrame, sale_order: DataFrame,
 
 
 def distinct_commands(commands: DataFrame) -> DataFrame:
-    """One row per command: rows that share a seq are copies."""
-    return commands.dropDuplicates(["seq"])
+    """One row per command: rows that share a seq are exact copies, so a
+    row-level distinct (hash aggregation, deduplicated map-side) keeps one."""
+    return commands.distinct()
 
 
 def validate(cmds: DataFrame, dims: Dims) -> DataFrame:
@@ -508,7 +509,8 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
     moves_all = _union(move_parts, spark, "seq bigint, kind string, product_id bigint, serial string, "
                        "unit_no bigint, from_id bigint, to_id bigint, amount decimal(18,2), ordinal bigint")
 
-    # Statuses of A, T and S; T and S not decided by a fold were invalid.
+    # Statuses of A, T and S; T and S not decided by a fold were invalid.  A
+    # cheap join of written tables: recomputing it beats writing it.
     base = cmds.select("seq", "kind", "bad").join(decided_all.select("seq", F.col("status").alias("_st")),
                                                   "seq", "left")
     ats = base.filter(F.col("kind") != "R").select(
@@ -516,7 +518,6 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
         F.when(F.col("bad"), al.INVALID).when(F.col("kind") == "A", al.OK)
         .otherwise(F.coalesce(F.col("_st"), F.lit(al.INVALID))).alias("status"),
     )
-    ats = sc.write(ats, "ats_status")
     ok_ts = ats.filter((F.col("status") == al.OK) & F.col("kind").isin("T", "S"))
     first = F.when(F.col("kind") == "T", F.lit(state.counters["transfer_order"])).otherwise(
         F.lit(state.counters["sale"]))

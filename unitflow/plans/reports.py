@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unitflow.functions.columns import month_start, seconds_between, sold_label
+from unitflow.operators.ids import running_total
 from unitflow.plans.replay import ReplayResult, opening_units
 from unitflow.sources.tables import MONEY_TYPE, location_types
 
@@ -237,9 +238,9 @@ def replay_invariant_check(r: ReplayResult, units: DataFrame) -> DataFrame:
         .groupBy("seq", "product_id", "node").agg(F.sum("d").alias("d"))
     )
     opening = r.state.stock.select("product_id", F.col("warehouse_id").alias("node"), F.col("quantity").alias("_o"))
-    run = deltas.join(opening, ["product_id", "node"], "left").withColumn(
-        "bal", F.coalesce("_o", F.lit(0)) + F.sum("d").over(
-            Window.partitionBy("product_id", "node").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)))
+    # A range-split running sum: a hot (product, node) is spread over tasks.
+    run = running_total(deltas, "d", ["seq"], by=["product_id", "node"], name="_run", scratch=r.scratch).join(
+        opening, ["product_id", "node"], "left").withColumn("bal", F.coalesce("_o", F.lit(0)) + F.col("_run"))
     negative = run.filter(F.col("bal") < 0).select("product_id", "node").distinct().agg(
         F.count(F.lit(1)).alias("v"))
 

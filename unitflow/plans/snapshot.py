@@ -145,7 +145,7 @@ FROM (SELECT DISTINCT * FROM units)
 
 def serial_labels(commands: DataFrame, warehouse: DataFrame) -> DataFrame:
     """The legacy serial label of every production command."""
-    a = commands.dropDuplicates(["seq"]).filter(F.col("kind") == "A")
+    a = commands.distinct().filter(F.col("kind") == "A")
     fac = warehouse.filter(F.col("type_id") == 1).select("warehouse_id", F.col("warehouse_name").alias("_name"))
     return a.join(fac, "warehouse_id", "left").select(
         "seq", F.col("warehouse_id").alias("factory_id"), serial_label(F.col("_name"), F.col("ts")).alias("label")
@@ -244,7 +244,7 @@ def arrival_lag_by_day(commands: DataFrame) -> DataFrame:
     from unitflow.functions.columns import seconds_between
 
     rows = commands.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-    d = commands.dropDuplicates(["seq"]).select(
+    d = commands.distinct().select(
         F.to_date("ts").alias("day"), seconds_between(F.col("received_ts"), F.col("ts")).alias("delay")
     )
     per = d.groupBy("day").agg(
@@ -274,18 +274,18 @@ FROM r LEFT JOIN d USING (day) GROUP BY r.day, r.rows
 def hot_key_load(commands: DataFrame, top: int = 20) -> DataFrame:
     """The busiest (product, node) pairs of the log: a top-k report.
 
-    Counts are aggregated map-side first; only the per-pair counts reach the
-    final ranking, which keeps the k best per partition before merging.
+    Counts are aggregated map-side first; the ordered limit keeps the k best
+    per partition before merging, so only k rows per partition meet.
     """
     from pyspark.sql import Window
 
-    d = commands.dropDuplicates(["seq"]).filter(
+    d = commands.distinct().filter(
         F.col("kind").isin("A", "T", "S") & F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull())
     counts = d.groupBy("product_id", "warehouse_id").agg(F.count(F.lit(1)).alias("commands"))
-    ranked = counts.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("commands"), "product_id", "warehouse_id")))
-    return ranked.filter(F.col("rank") <= top).select(
-        F.col("rank").cast("int"), "product_id", "warehouse_id", "commands")
+    order = [F.desc("commands"), F.asc("product_id"), F.asc("warehouse_id")]
+    best = counts.orderBy(*order).limit(top)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+        "rank", "product_id", "warehouse_id", "commands")
 
 
 HOT_KEY_LOAD_SQL = """

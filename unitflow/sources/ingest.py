@@ -32,7 +32,7 @@ def command_problem() -> F.Column:
 
 def check_commands(commands: DataFrame) -> DataFrame:
     """Distinct commands with the reason cut to 30 characters and a problem column."""
-    return commands.dropDuplicates(["seq"]).select(
+    return commands.distinct().select(
         "seq", "ts", "received_ts", "kind", "product_id", "quantity", "warehouse_id", "customer_id",
         "sale_no", F.substring("reason", 1, REASON_LENGTH).alias("reason"),
         command_problem().alias("problem"),

@@ -32,7 +32,7 @@ LATE_SCHEMA = "seq bigint, kind string, ts timestamp_ntz, received_ts timestamp_
 
 
 def _new_rows(batch: DataFrame, batch_id: int, *sinks: str) -> DataFrame:
-    rows = batch.dropDuplicates(["seq"])
+    rows = batch.distinct()
     for sink in sinks:
         seen = earlier(batch.sparkSession, sink, batch_id)
         if seen is not None:
