@@ -65,3 +65,19 @@ def test_retail_units_are_the_store_rows(replayed):
     retail = reports.retail_units(detail)
     assert retail.count() == detail.filter(F.col("location_type") == "Retail Store").count() > 0
     assert set(x.is_sold for x in detail.select("is_sold").distinct().collect()) <= {"YES", "NO"}
+
+
+def test_dwell_time_pairs_departures_with_arrivals(replayed):
+    base, r, m = replayed
+    got = reports.dwell_time_by_tier(r, Tables(r.spark, base).warehouse)
+    total = got.agg(F.sum("departures")).first()[0]
+    assert total == sum(1 for mv in m["moves"] if mv["kind"] in ("T", "S"))
+    # Brute force: a departure has a known arrival when the unit's previous move brought it there.
+    last_to, known = {}, 0
+    for mv in sorted(m["moves"], key=lambda x: x["seq"]):
+        if mv["kind"] in ("T", "S") and last_to.get(mv["serial"]) == mv["from_id"]:
+            known += 1
+        if mv["kind"] in ("A", "T"):
+            last_to[mv["serial"]] = mv["to_id"]
+    assert total - got.agg(F.sum("unknown_arrival")).first()[0] == known
+    assert got.filter(F.col("mean_days") < 0).count() == 0

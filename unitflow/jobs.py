@@ -268,6 +268,11 @@ def stock_aging(spark: SparkSession, base: str) -> DataFrame:
     return reports.stock_aging(_replay(spark, base))
 
 
+def dwell_time_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    """Days units sit at each node type before they move on, per month of the log."""
+    return reports.dwell_time_by_tier(_replay(spark, base), Tables(spark, base).warehouse)
+
+
 def replay_invariant_check(spark: SparkSession, base: str) -> DataFrame:
     return reports.replay_invariant_check(_replay(spark, base), Tables(spark, base).units)
 

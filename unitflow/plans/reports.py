@@ -278,3 +278,28 @@ def replay_invariant_check(r: ReplayResult, units: DataFrame) -> DataFrame:
     parts = [df.select(F.lit(name).alias("check_name"), F.col("v").cast("bigint").alias("violations"))
              for name, df in rows]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def dwell_time_by_tier(r: ReplayResult, warehouse: DataFrame) -> DataFrame:
+    """How long units sat at a node before leaving it, per node type and month.
+
+    A departure (transfer out or sale) is paired with the same unit's arrival
+    at that node just before it (production or transfer in, both in the log);
+    units of the opening snapshot that leave before any logged arrival have no
+    known arrival and are counted apart.  Pairing looks only within one
+    unit's own trail, so no group is larger than a unit's few moves.
+    """
+    m = r.movements.filter(F.col("serial").isNotNull() & F.col("kind").isin("A", "T", "S")).join(
+        r.commands.select("seq", "ts"), "seq")
+    trail = Window.partitionBy("serial").orderBy("seq")
+    paired = m.withColumn("_prev_to", F.lag("to_id").over(trail)).withColumn("_prev_ts", F.lag("ts").over(trail))
+    out = paired.filter(F.col("from_id").isNotNull()).withColumn(
+        "_known", F.col("_prev_to").isNotNull() & (F.col("_prev_to") == F.col("from_id")))
+    types = warehouse.select(F.col("warehouse_id").alias("from_id"), "type_id")
+    days = seconds_between(F.col("ts"), F.col("_prev_ts")) / F.lit(86400.0)
+    return out.join(types, "from_id", "left").groupBy("type_id", month_start(F.col("ts")).alias("month")).agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count(F.when(~F.col("_known"), 1)).alias("unknown_arrival"),
+        F.avg(F.when(F.col("_known"), days)).alias("mean_days"),
+        F.percentile_approx(F.when(F.col("_known"), days), 0.5, 10000).alias("median_days"),
+        F.max(F.when(F.col("_known"), days)).alias("max_days"))
