@@ -53,7 +53,7 @@ SIM_SCHEMA = (
     "from_id bigint, to_id bigint, amount decimal(18,2), ordinal bigint"
 )
 
-_EVENT_COLS = ["product_id", "grp", "seq", "etype", "node", "dest", "dest_in_grp", "qty", "open_cnt"]
+EVENT_COLS = ["product_id", "grp", "seq", "etype", "node", "dest", "dest_in_grp", "qty", "open_cnt"]
 
 
 def _admit(batches):

@@ -48,9 +48,6 @@ DUPLICATE_RETURN = "duplicate_return"
 # Sorts before every real seq: opening stock is there before any command.
 _BEFORE_ALL = -(2**62)
 
-COUNTERS = ("work", "sale", "transfer_order", "transaction", "transfer_id", "return_id")
-
-
 @dataclass
 class Dims:
     warehouse: DataFrame
@@ -224,6 +221,8 @@ class ReplayResult:
     state: ReplayState           # the state the replay started from
     transfer_order_ids: DataFrame  # T moves with their ordinal: seq, serial, ordinal
     scratch: Scratch
+    orders: DataFrame = None     # priced work orders, one row per production command
+    unit_moves: DataFrame = None  # the T, S and R rows of the movement table
     _cache: dict = field(default_factory=dict)
 
     # Derived output tables -------------------------------------------------
@@ -235,8 +234,9 @@ class ReplayResult:
                 "serial", "product_id", F.col("factory_id").alias("warehouse_id"),
                 F.col("production_cost").alias("actual_cost"), F.lit(False).alias("is_sold"), "unit_no",
                 F.col("seq").alias("arr_seq"), (F.col("unit_no") + 1).alias("arr_ord"),
+                F.col("factory_id").alias("made_at"),
             )
-            base = self.state.units.unionByName(made)
+            base = self.state.units.withColumn("made_at", F.lit(None).cast("bigint")).unionByName(made)
             moves = self.transfer_order_ids
             last = moves.groupBy("serial").agg(
                 F.max_by(F.struct("to_id", "amount", "seq", "ordinal"), F.col("seq")).alias("_m")
@@ -252,19 +252,28 @@ class ReplayResult:
                 "unit_no",
                 F.coalesce(F.col("_m.seq"), F.col("arr_seq")).alias("arr_seq"),
                 F.when(F.col("_m").isNotNull(), F.col("_m.ordinal")).otherwise(F.col("arr_ord")).alias("arr_ord"),
+                "made_at",
             )
             self._cache["unit_state"] = self.scratch.write(u, "unit_state")
         u = self._cache["unit_state"]
         if with_arrival:
-            return u
+            return u.drop("made_at")
         return u.select("serial", "product_id", "warehouse_id", "actual_cost", "is_sold")
 
+    def units_with_factory(self) -> DataFrame:
+        """Unit state with made_at: the factory of units made in the log, else null."""
+        self.unit_state()
+        return self._cache["unit_state"]
+
     def stock_balance(self) -> DataFrame:
         """Units on hand per (product, node) that ever held a unit, zeros kept."""
-        m = self.movements
+        # Production raises its factory's stock by the order's quantity: taken
+        # per work order rather than per unit.
+        m = self.unit_moves
         deltas = (
-            m.filter(F.col("to_id").isNotNull()).select("product_id", F.col("to_id").alias("warehouse_id"),
-                                                         F.lit(1).cast("bigint").alias("quantity"))
+            self.orders.select("product_id", F.col("factory_id").alias("warehouse_id"), "quantity")
+            .unionByName(m.filter(F.col("to_id").isNotNull()).select(
+                "product_id", F.col("to_id").alias("warehouse_id"), F.lit(1).cast("bigint").alias("quantity")))
             .unionByName(m.filter(F.col("from_id").isNotNull()).select(
                 "product_id", F.col("from_id").alias("warehouse_id"), F.lit(-1).cast("bigint").alias("quantity")))
         )
@@ -279,10 +288,14 @@ class ReplayResult:
 
     def ledger(self) -> DataFrame:
         """One row per accepted command, numbered in seq order."""
-        per_cmd = self.movements.groupBy("seq").agg(
+        # All units of a work order share one cost, so its amount is quantity x cost.
+        made = self.orders.select(
+            "seq", (F.col("quantity") * F.col("production_cost")).cast(MONEY_TYPE).alias("amount"),
+            F.col("quantity").alias("_lines"), F.col("product_id").alias("_lp"))
+        per_cmd = self.unit_moves.groupBy("seq").agg(
             F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("_lines"),
             F.min("product_id").alias("_lp"),
-        )
+        ).unionByName(made)
         ok = self.ok_commands().join(per_cmd, "seq", "left")
         rows = ok.select(
             "seq",
@@ -381,7 +394,7 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
         F.col("warehouse_id").alias("node"), "level", "grp",
         (F.col("end_kind") == "cycle").alias("on_loop"),
     )
-    paths = sc.write(paths.withColumn("on_loop", F.col("on_loop") & (F.col("level") == 1)), "alloc_paths")
+    paths = paths.withColumn("on_loop", F.col("on_loop") & (F.col("level") == 1))
     max_level = paths.agg(F.max("level")).first()[0] or 0
 
     # Requests: transfers take from the receiver's supplier, sales at their node.
@@ -398,22 +411,27 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
         .withColumn("dest_in_grp", F.coalesce(F.col("on_loop") & (F.col("_dgrp") == F.col("grp")), F.lit(False)))
         .withColumn("open_cnt", F.lit(None).cast("bigint"))
     )
-    requests = sc.write(requests.drop("_dgrp"), "requests")
-    opening = sc.write(
+    requests = requests.drop("_dgrp")
+    opening = (
         state.stock.select("product_id", F.col("warehouse_id").alias("node"), F.col("quantity").alias("open_cnt"))
         .join(paths, "node")
         .select("product_id", "grp", F.lit(_BEFORE_ALL).cast("bigint").alias("seq"),
                 F.lit(al.OPEN).alias("etype"), "node", F.lit(None).cast("bigint").alias("dest"),
                 F.lit(False).alias("dest_in_grp"), F.lit(0).cast("bigint").alias("qty"), "open_cnt",
-                "level", "on_loop"),
-        "opening",
+                "level", "on_loop")
     )
     made = good.filter(F.col("kind") == "A").select(
         "product_id", F.col("warehouse_id").alias("node"), "seq", F.lit(al.INFLOW).alias("etype"),
         F.lit(None).cast("bigint").alias("dest"), F.lit(False).alias("dest_in_grp"),
         F.col("quantity").alias("qty"), F.lit(None).cast("bigint").alias("open_cnt"),
     ).join(paths, "node")
-    made = sc.write(made, "made")
+    # Every event of every level in one table: opening stock, requests, production.
+    ev_cols = al.EVENT_COLS
+    all_events = sc.write(
+        opening.select(*ev_cols, "level", "on_loop")
+        .unionByName(requests.select(*ev_cols, "level", "on_loop"))
+        .unionByName(made.select(*ev_cols, "level", "on_loop")),
+        "events")
 
     # Resident units on hand, ranked first in, first out per (product, node).
     resident = state.units.filter(F.col("is_sold") == F.lit(False)).select(
@@ -431,14 +449,9 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
     move_parts: list[DataFrame] = []
     arrivals_in = None       # T requests admitted one level up: inflow events here
     arriving_units = None    # their units: product_id, node, seq, serial, unit_no, cost, ordinal
-    ev_cols = al._EVENT_COLS
     for level in range(1, max_level + 1):
         lvl = F.col("level") == level
-        events = (
-            opening.filter(lvl).select(*ev_cols, "on_loop")
-            .unionByName(requests.filter(lvl).select(*ev_cols, "on_loop"))
-            .unionByName(made.filter(lvl).select(*ev_cols, "on_loop"))
-        )
+        events = all_events.filter(lvl).select(*ev_cols, "on_loop")
         if arrivals_in is not None:
             events = events.unionByName(arrivals_in.select(*ev_cols, F.lit(False).alias("on_loop")))
         tree_events = events.filter(~F.col("on_loop")).drop("on_loop")
@@ -564,11 +577,12 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
         F.lit(None).cast("bigint").alias("to_id"), (-F.col("sale_price")).cast(MONEY_TYPE).alias("amount"))
     # The movement table is the union of parts already written (production
     # units, each level's moves) and the return lines; it is not copied again.
-    movements = a_moves.unionByName(ts_moves.select(*a_moves.columns)).unionByName(
-        sc.write(r_moves, "return_moves"))
+    unit_moves = ts_moves.select(*a_moves.columns).unionByName(sc.write(r_moves, "return_moves"))
+    movements = a_moves.unionByName(unit_moves)
     t_ids = sc.write(ts_moves.filter(F.col("kind") == "T").select(
         "seq", "serial", "ordinal", "from_id", "to_id", "amount", "reference_no"), "transfer_moves")
-    return ReplayResult(spark, cmds, status, movements, produced, state, t_ids, sc)
+    return ReplayResult(spark, cmds, status, movements, produced, state, t_ids, sc, orders=priced,
+                        unit_moves=unit_moves)
 
 
 def _union(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:

@@ -35,16 +35,16 @@ def product_detail(r: ReplayResult, assembled: DataFrame, warehouse: DataFrame,
     serial (no assembly row: the unit drops out); units made in the log take
     the factory of their production command.  Failed lookups drop the row.
     """
-    units = r.unit_state()
-    made = r.produced.select("serial", F.col("factory_id").alias("_f"))
-    opening_f = assembled.select("serial", F.col("factory_id").alias("_f"))
-    factories = made.unionByName(opening_f.join(made.select("serial"), "serial", "left_anti"))
+    units = r.units_with_factory()
+    made = units.filter(F.col("made_at").isNotNull()).withColumn("_f", F.col("made_at"))
+    opening = units.filter(F.col("made_at").isNull()).join(
+        assembled.select("serial", F.col("factory_id").alias("_f")), "serial")
     fac = warehouse.select(F.col("warehouse_id").alias("_f"), F.col("warehouse_name").alias("produced_at"))
     cur = warehouse.select("warehouse_id", F.col("warehouse_name").alias("current_location"), "type_id")
     types = F.broadcast(location_types(warehouse.sparkSession))
     names = F.broadcast(product.select("product_id", "product_name"))
     j = (
-        units.join(factories, "serial").join(fac, "_f").join(cur, "warehouse_id").join(types, "type_id")
+        made.unionByName(opening).join(fac, "_f").join(cur, "warehouse_id").join(types, "type_id")
         .join(names, "product_id")
     )
     return j.select(
@@ -80,13 +80,6 @@ def unit_history(r: ReplayResult, assembled: DataFrame, sale_order: DataFrame, s
         "serial", "step", "kind", "ts", "seq", "from_id", "to_id", "amount")
 
 
-def stock_reconciliation_view(r: ReplayResult) -> DataFrame:
-    """Stock balance beside the unsold unit count of the replayed state."""
-    unsold = r.unit_state().filter(F.col("is_sold") == F.lit(False)).groupBy("product_id", "warehouse_id").agg(
-        F.count(F.lit(1)).alias("unsold"))
-    return r.stock_balance().join(unsold, ["product_id", "warehouse_id"], "full")
-
-
 # --- command outcomes -------------------------------------------------------
 
 def rejection_summary(r: ReplayResult) -> DataFrame:
@@ -146,10 +139,14 @@ def daily_ledger_totals(ledger: DataFrame) -> DataFrame:
 
 def node_flow(r: ReplayResult) -> DataFrame:
     """Units in, out and sold per node during the log, with the value that arrived."""
-    m = r.movements
+    m = r.unit_moves
+    # Production arrives per work order: quantity units at one shared cost.
+    made = r.orders.select(
+        F.col("factory_id").alias("warehouse_id"), F.col("quantity").alias("_in"), F.lit(0).alias("_out"),
+        F.lit(0).alias("_sold"), (F.col("quantity") * F.col("production_cost")).cast(MONEY_TYPE).alias("_v"))
     ins = m.filter(F.col("to_id").isNotNull()).select(
-        F.col("to_id").alias("warehouse_id"), F.lit(1).alias("_in"), F.lit(0).alias("_out"),
-        F.lit(0).alias("_sold"), F.col("amount").alias("_v"))
+        F.col("to_id").alias("warehouse_id"), F.lit(1).cast("bigint").alias("_in"), F.lit(0).alias("_out"),
+        F.lit(0).alias("_sold"), F.col("amount").alias("_v")).unionByName(made)
     outs = m.filter(F.col("from_id").isNotNull()).select(
         F.col("from_id").alias("warehouse_id"), F.lit(0).alias("_in"),
         (F.col("kind") == "T").cast("int").alias("_out"), (F.col("kind") == "S").cast("int").alias("_sold"),
