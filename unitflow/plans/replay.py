@@ -433,11 +433,14 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
         .unionByName(made.select(*ev_cols, "level", "on_loop")),
         "events")
 
-    # Resident units on hand, ranked first in, first out per (product, node).
+    # Resident units on hand, ranked first in, first out per (product, node);
+    # only keys that requests draw on need a ranking, which keeps a short log
+    # replayed on a large state cheap.
+    drawn = requests.select("product_id", "node").distinct()
     resident = state.units.filter(F.col("is_sold") == F.lit(False)).select(
         "product_id", F.col("warehouse_id").alias("node"), "serial", "unit_no",
         F.col("actual_cost").alias("cost"), "arr_seq", "arr_ord",
-    ).join(paths, "node")
+    ).join(drawn, ["product_id", "node"], "left_semi").join(paths, "node")
     resident = sc.write(number_rows(
         resident, [F.col("arr_seq").asc_nulls_first(), F.col("arr_ord").asc_nulls_first(), F.col("serial")],
         by=["product_id", "node"], name="rank"), "resident")
