@@ -227,8 +227,12 @@ class ReplayResult:
 
     # Derived output tables -------------------------------------------------
 
-    def unit_state(self, with_arrival: bool = False) -> DataFrame:
-        """Every unit after the log: node, cost so far and sold flag."""
+    def unit_state(self, with_arrival: bool = False, target: str | None = None) -> DataFrame:
+        """Every unit after the log: node, cost so far and sold flag.
+
+        Computed once and written (to ``target`` when given, else the scratch
+        folder); with_arrival adds unit_no and the arrival order at the node.
+        """
         if "unit_state" not in self._cache:
             made = self.produced.select(
                 "serial", "product_id", F.col("factory_id").alias("warehouse_id"),
@@ -254,7 +258,11 @@ class ReplayResult:
                 F.when(F.col("_m").isNotNull(), F.col("_m.ordinal")).otherwise(F.col("arr_ord")).alias("arr_ord"),
                 "made_at",
             )
-            self._cache["unit_state"] = self.scratch.write(u, "unit_state")
+            if target is None:
+                self._cache["unit_state"] = self.scratch.write(u, "unit_state")
+            else:
+                u.write.mode("overwrite").parquet(target)
+                self._cache["unit_state"] = self.spark.read.parquet(target)
         u = self._cache["unit_state"]
         if with_arrival:
             return u.drop("made_at")
@@ -347,25 +355,38 @@ class ReplayResult:
             "serial", F.col("reference_no").alias("transfer_order"),
         )
 
-    def next_state(self) -> ReplayState:
-        """The state after the log, written to the scratch folder."""
+    def next_state(self, folder: str | None = None) -> ReplayState:
+        """The state after the log, written to ``folder`` (readable by
+        ``load_state``) or, without one, to the scratch folder."""
         sc = self.scratch
-        units = self.unit_state(with_arrival=True)
-        stock = sc.write(self.stock_balance(), "next_stock")
-        lines = sc.write(self.state.sale_lines.unionByName(self.sale_lines()), "next_lines")
+
+        def put(df: DataFrame, name: str) -> DataFrame:
+            if folder is None:
+                return sc.write(df, f"next_{name}")
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+            return self.spark.read.parquet(f"{folder}/{name}")
+
+        if folder is not None and "unit_state" not in self._cache:
+            units = self.unit_state(with_arrival=True, target=f"{folder}/units")
+        elif folder is not None:
+            units = put(self.unit_state(with_arrival=True), "units")
+        else:
+            units = self.unit_state(with_arrival=True)
+        stock = put(self.stock_balance(), "stock")
+        lines = put(self.state.sale_lines.unionByName(self.sale_lines()), "sale_lines")
         new_sales = self.status.filter((F.col("kind") == "S") & (F.col("status") == al.OK)).select(
             F.col("reference_no").alias("sale_no"), F.col("seq").alias("sale_seq"))
-        sales = sc.write(self.state.sales.unionByName(new_sales), "next_sales")
+        sales = put(self.state.sales.unionByName(new_sales), "sales")
         new_ret = self.status.filter((F.col("kind") == "R") & (F.col("status") == al.OK)).select(
             F.col("reference_no").alias("sale_no"))
-        returned = sc.write(self.state.returned.unionByName(new_ret), "next_returned")
+        returned = put(self.state.returned.unionByName(new_ret), "returned")
         tops = self.status.filter(F.col("status") == al.OK).agg(
             F.max(F.when(F.col("kind") == "A", F.col("reference_no"))).alias("work"),
             F.max(F.when(F.col("kind") == "S", F.col("reference_no"))).alias("sale"),
             F.max(F.when(F.col("kind") == "T", F.col("reference_no"))).alias("transfer_order"),
             F.count(F.lit(1)).alias("transaction"),
         ).first()
-        moves = self.movements.agg(
+        moves = self.unit_moves.agg(
             F.count(F.when(F.col("kind") == "T", 1)).alias("t"),
             F.count(F.when(F.col("kind") == "R", 1)).alias("r"),
         ).first()
@@ -376,7 +397,9 @@ class ReplayResult:
         c["transaction"] += tops["transaction"]
         c["transfer_id"] += moves["t"]
         c["return_id"] += moves["r"]
-        return ReplayState(units, stock, lines, sales, returned, c)
+        if folder is not None:
+            self.spark.createDataFrame([c]).write.mode("overwrite").parquet(f"{folder}/counters")
+        return ReplayState(units.select(*_UNIT_COLS), stock, lines, sales, returned, c)
 
 
 def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: Dims,
@@ -606,6 +629,7 @@ def replay_tables(spark: SparkSession, base: str, commands: DataFrame | None = N
 
 
 _STATE_TABLES = ("units", "stock", "sale_lines", "sales", "returned")
+_UNIT_COLS = ("serial", "product_id", "warehouse_id", "actual_cost", "is_sold", "unit_no", "arr_seq", "arr_ord")
 
 
 def save_state(spark: SparkSession, state: ReplayState, folder: str) -> ReplayState:
@@ -619,5 +643,6 @@ def save_state(spark: SparkSession, state: ReplayState, folder: str) -> ReplaySt
 def load_state(spark: SparkSession, folder: str) -> ReplayState:
     """Read a state that ``save_state`` wrote."""
     tables = {name: spark.read.parquet(f"{folder}/{name}") for name in _STATE_TABLES}
+    tables["units"] = tables["units"].select(*_UNIT_COLS)
     counters = {k: int(v) for k, v in spark.read.parquet(f"{folder}/counters").first().asDict().items()}
     return ReplayState(counters=counters, **tables)
