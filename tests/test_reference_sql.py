@@ -27,6 +27,9 @@ CASES = [
     ("stock_upsert", audit.STOCK_UPSERT_SQL),
     ("mark_units_sold", audit.MARK_UNITS_SOLD_SQL),
     ("ingest_commands", ingest.INGEST_COMMANDS_SQL),
+    ("key_audit", audit.KEY_AUDIT_SQL),
+    ("foreign_key_audit", audit.FOREIGN_KEY_AUDIT_SQL),
+    ("typed_load_audit", audit.TYPED_LOAD_AUDIT_SQL),
 ]
 
 

@@ -327,3 +327,126 @@ SELECT u.serial, u.product_id, u.warehouse_id, u.actual_cost,
             ELSE u.is_sold END AS is_sold
 FROM (SELECT DISTINCT * FROM units) u
 """
+
+
+KEY_AUDIT_SQL = """
+SELECT 'continent' AS table_name, 'continent_id' AS key_columns, CAST(continent_id AS VARCHAR) AS key_value,
+       count(*)::BIGINT AS rows FROM continent GROUP BY continent_id HAVING continent_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'country', 'country_id', CAST(country_id AS VARCHAR), count(*) FROM country
+GROUP BY country_id HAVING country_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'product', 'product_id', CAST(product_id AS VARCHAR), count(*) FROM product
+GROUP BY product_id HAVING product_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'warehouse', 'warehouse_id', CAST(warehouse_id AS VARCHAR), count(*) FROM warehouse
+GROUP BY warehouse_id HAVING warehouse_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'buyer', 'customer_id', CAST(customer_id AS VARCHAR), count(*) FROM buyer
+GROUP BY customer_id HAVING customer_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'assembled', 'assembly_id', CAST(assembly_id AS VARCHAR), count(*) FROM assembled
+GROUP BY assembly_id HAVING assembly_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'sale_order', 'sale_no', CAST(sale_no AS VARCHAR), count(*) FROM sale_order
+GROUP BY sale_no HAVING sale_no IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'stock', 'product_id,warehouse_id',
+       coalesce(CAST(product_id AS VARCHAR), 'null') || ',' || coalesce(CAST(warehouse_id AS VARCHAR), 'null'),
+       count(*) FROM stock
+GROUP BY product_id, warehouse_id HAVING product_id IS NULL OR warehouse_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'units', 'serial', serial, count(*) FROM units GROUP BY serial HAVING count(*) > 1
+UNION ALL
+SELECT 'assembled', 'serial', serial, count(*) FROM assembled GROUP BY serial HAVING count(*) > 1
+UNION ALL
+SELECT 'buyer', 'passport_no', passport_no, count(*) FROM buyer GROUP BY passport_no HAVING count(*) > 1
+"""
+
+
+FOREIGN_KEY_AUDIT_SQL = """
+SELECT 'country' AS table_name, 'continent_id' AS column_name, CAST(c.continent_id AS VARCHAR) AS value,
+       count(*)::BIGINT AS rows
+FROM country c WHERE c.continent_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM continent p WHERE p.continent_id = c.continent_id) GROUP BY c.continent_id
+UNION ALL
+SELECT 'warehouse', 'country_id', CAST(c.country_id AS VARCHAR), count(*) FROM warehouse c
+WHERE c.country_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM country p WHERE p.country_id = c.country_id)
+GROUP BY c.country_id
+UNION ALL
+SELECT 'warehouse', 'supplier_id', CAST(c.supplier_id AS VARCHAR), count(*) FROM warehouse c
+WHERE c.supplier_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM warehouse p WHERE p.warehouse_id = c.supplier_id)
+GROUP BY c.supplier_id
+UNION ALL
+SELECT 'warehouse', 'type_id', CAST(type_id AS VARCHAR), count(*) FROM warehouse
+WHERE type_id IS NOT NULL AND type_id NOT IN (1, 2, 3, 4, 5) GROUP BY type_id
+UNION ALL
+SELECT 'units', 'product_id', CAST(c.product_id AS VARCHAR), count(*) FROM units c
+WHERE c.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product p WHERE p.product_id = c.product_id)
+GROUP BY c.product_id
+UNION ALL
+SELECT 'assembled', 'product_id', CAST(c.product_id AS VARCHAR), count(*) FROM assembled c
+WHERE c.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product p WHERE p.product_id = c.product_id)
+GROUP BY c.product_id
+UNION ALL
+SELECT 'stock', 'product_id', CAST(c.product_id AS VARCHAR), count(*) FROM stock c
+WHERE c.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product p WHERE p.product_id = c.product_id)
+GROUP BY c.product_id
+UNION ALL
+SELECT 'sale_detail', 'product_id', CAST(c.product_id AS VARCHAR), count(*) FROM sale_detail c
+WHERE c.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM product p WHERE p.product_id = c.product_id)
+GROUP BY c.product_id
+UNION ALL
+SELECT 'units', 'warehouse_id', CAST(c.warehouse_id AS VARCHAR), count(*) FROM units c
+WHERE c.warehouse_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM warehouse p WHERE p.warehouse_id = c.warehouse_id)
+GROUP BY c.warehouse_id
+UNION ALL
+SELECT 'stock', 'warehouse_id', CAST(c.warehouse_id AS VARCHAR), count(*) FROM stock c
+WHERE c.warehouse_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM warehouse p WHERE p.warehouse_id = c.warehouse_id)
+GROUP BY c.warehouse_id
+UNION ALL
+SELECT 'assembled', 'factory_id', CAST(c.factory_id AS VARCHAR), count(*) FROM assembled c
+WHERE c.factory_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM warehouse p WHERE p.warehouse_id = c.factory_id)
+GROUP BY c.factory_id
+UNION ALL
+SELECT 'sale_order', 'customer_id', CAST(c.customer_id AS VARCHAR), count(*) FROM sale_order c
+WHERE c.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM buyer p WHERE p.customer_id = c.customer_id)
+GROUP BY c.customer_id
+UNION ALL
+SELECT 'sale_detail', 'sale_no', CAST(c.sale_no AS VARCHAR), count(*) FROM sale_detail c
+WHERE c.sale_no IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sale_order p WHERE p.sale_no = c.sale_no)
+GROUP BY c.sale_no
+UNION ALL
+SELECT 'sale_detail', 'serial', c.serial, count(*) FROM sale_detail c
+WHERE c.serial IS NOT NULL AND NOT EXISTS (SELECT 1 FROM units p WHERE p.serial = c.serial)
+GROUP BY c.serial
+"""
+
+
+TYPED_LOAD_AUDIT_SQL = """
+WITH limits(table_name, column_name, max_length) AS (VALUES
+  ('continent', 'continent_name', 50), ('country', 'country_name', 50), ('product', 'product_name', 50),
+  ('warehouse', 'warehouse_name', 50), ('buyer', 'first_name', 20), ('buyer', 'last_name', 20),
+  ('buyer', 'phone', 12), ('buyer', 'passport_no', 20), ('units', 'serial', 25), ('assembled', 'serial', 25),
+  ('sale_detail', 'serial', 35)),
+vals AS (
+  SELECT 'continent' AS t, CAST(continent_id AS VARCHAR) AS k, 'continent_name' AS c, continent_name AS v
+  FROM (SELECT DISTINCT * FROM continent)
+  UNION ALL SELECT 'country', CAST(country_id AS VARCHAR), 'country_name', country_name
+  FROM (SELECT DISTINCT * FROM country)
+  UNION ALL SELECT 'product', CAST(product_id AS VARCHAR), 'product_name', product_name
+  FROM (SELECT DISTINCT * FROM product)
+  UNION ALL SELECT 'warehouse', CAST(warehouse_id AS VARCHAR), 'warehouse_name', warehouse_name
+  FROM (SELECT DISTINCT * FROM warehouse)
+  UNION ALL SELECT 'buyer', CAST(customer_id AS VARCHAR), 'first_name', first_name FROM (SELECT DISTINCT * FROM buyer)
+  UNION ALL SELECT 'buyer', CAST(customer_id AS VARCHAR), 'last_name', last_name FROM (SELECT DISTINCT * FROM buyer)
+  UNION ALL SELECT 'buyer', CAST(customer_id AS VARCHAR), 'phone', phone FROM (SELECT DISTINCT * FROM buyer)
+  UNION ALL SELECT 'buyer', CAST(customer_id AS VARCHAR), 'passport_no', passport_no FROM (SELECT DISTINCT * FROM buyer)
+  UNION ALL SELECT 'units', serial, 'serial', serial FROM (SELECT DISTINCT * FROM units)
+  UNION ALL SELECT 'assembled', CAST(assembly_id AS VARCHAR), 'serial', serial FROM (SELECT DISTINCT * FROM assembled)
+  UNION ALL SELECT 'sale_detail', CAST(sale_no AS VARCHAR), 'serial', serial FROM (SELECT DISTINCT * FROM sale_detail))
+SELECT v.t AS table_name, v.k AS row_key, v.c AS column_name, length(rtrim(v.v, ' '))::INTEGER AS length,
+       l.max_length::INTEGER AS max_length
+FROM vals v JOIN limits l ON l.table_name = v.t AND l.column_name = v.c
+WHERE length(rtrim(v.v, ' ')) > l.max_length
+"""
