@@ -4,7 +4,7 @@ import pytest
 from sqlcheck import duck, same
 
 from unitflow import jobs
-from unitflow.operators import audit
+from unitflow.operators import audit, network
 from unitflow.plans import snapshot
 from unitflow.sources import ingest
 
@@ -30,6 +30,8 @@ CASES = [
     ("key_audit", audit.KEY_AUDIT_SQL),
     ("foreign_key_audit", audit.FOREIGN_KEY_AUDIT_SQL),
     ("typed_load_audit", audit.TYPED_LOAD_AUDIT_SQL),
+    ("network_reachability", network.NETWORK_REACHABILITY_SQL),
+    ("supply_chain", network.SUPPLY_CHAIN_SQL),
 ]
 
 

@@ -204,3 +204,44 @@ def append_stores(warehouse: DataFrame, stores: DataFrame) -> DataFrame:
     return warehouse.unionByName(
         stores.select("warehouse_id", "warehouse_name", "type_id", "country_id", "supplier_id")
     )
+
+
+# The supplier walk of every node as a recursive query: each step follows the
+# supplier link unless it is null, unknown or already on the path.
+_WALK_SQL = """
+WITH RECURSIVE e AS (
+  SELECT a.warehouse_id AS id, a.supplier_id AS sup, b.warehouse_id IS NOT NULL AS sup_known, a.type_id
+  FROM warehouse a LEFT JOIN warehouse b ON b.warehouse_id = a.supplier_id),
+walk(start, node, depth, path) AS (
+  SELECT id, id, 1, [id] FROM e
+  UNION ALL
+  SELECT w.start, e.sup, w.depth + 1, list_append(w.path, e.sup)
+  FROM walk w JOIN e ON e.id = w.node
+  WHERE e.sup IS NOT NULL AND e.sup_known AND NOT list_contains(w.path, e.sup)),
+last AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY start ORDER BY depth DESC) = 1),
+ends AS (
+  SELECT l.start AS warehouse_id, l.node, l.depth,
+         CASE WHEN e.sup IS NULL AND e.type_id = 1 THEN 'rooted'
+              WHEN e.sup IS NULL THEN 'no_root'
+              WHEN NOT e.sup_known THEN 'missing_parent'
+              ELSE 'cycle' END AS problem,
+         CASE WHEN e.sup IS NULL THEN l.node ELSE e.sup END AS bad_node
+  FROM last l JOIN e ON e.id = l.node)
+"""
+
+NETWORK_REACHABILITY_SQL = _WALK_SQL + """
+SELECT warehouse_id, problem, bad_node FROM ends WHERE problem <> 'rooted'
+"""
+
+SUPPLY_CHAIN_SQL = _WALK_SQL + """
+SELECT w.warehouse_id, w.warehouse_name, w.type_id,
+       CASE w.type_id WHEN 1 THEN 'Production Facility' WHEN 2 THEN 'Company Warehouse'
+                      WHEN 3 THEN 'Subdistributor' WHEN 4 THEN 'Channel Partner' WHEN 5 THEN 'Retail Store' END
+         AS location_type,
+       c.country_name, k.continent_name, w.supplier_id,
+       CASE WHEN d.problem = 'rooted' THEN d.node END AS root_factory_id,
+       CASE WHEN d.problem = 'rooted' THEN d.depth END::INTEGER AS depth
+FROM warehouse w JOIN ends d USING (warehouse_id)
+LEFT JOIN country c ON c.country_id = w.country_id
+LEFT JOIN continent k ON k.continent_id = c.continent_id
+"""
