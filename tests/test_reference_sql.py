@@ -32,6 +32,7 @@ CASES = [
     ("typed_load_audit", audit.TYPED_LOAD_AUDIT_SQL),
     ("network_reachability", network.NETWORK_REACHABILITY_SQL),
     ("supply_chain", network.SUPPLY_CHAIN_SQL),
+    ("schema_evolution_read", ingest.SCHEMA_EVOLUTION_READ_SQL),
 ]
 
 

@@ -80,3 +80,9 @@ def read_merged(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder whose files have different column sets as one table;
     columns missing from older files read null."""
     return spark.read.option("mergeSchema", "true").parquet(folder).drop("part")
+
+
+SCHEMA_EVOLUTION_READ_SQL = """
+SELECT country_id, country_name, continent_id, CASE WHEN country_id < 91 THEN NULL ELSE tax END AS tax
+FROM country
+"""
