@@ -32,6 +32,12 @@ DEFAULT_RETURN_LOCATIONS = (8000, 12000)
 SERIAL_LABEL_CONSTANTS = ("131", "1217")
 
 
+def moment(value) -> Column:
+    """A timestamp without time zone, as a literal; built from text so that
+    no session or process time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def money(c: Column) -> Column:
     """Round to cents, half away from zero (a decimal cast rounds half up)."""
     return c.cast(MONEY_TYPE)

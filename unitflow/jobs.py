@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unitflow.functions.columns import moment
 from unitflow.operators import audit, network, sketches
 from unitflow.operators.ids import number_rows
 from unitflow.plans import reports, snapshot
@@ -103,20 +104,20 @@ def replay_incremental(spark: SparkSession, base: str, cut: dt.datetime = MID_YE
     t = Tables(spark, base)
     dims = Dims.of(t)
     sc = Scratch(spark, "incremental")
-    first = replay(spark, t.commands.filter(F.col("ts") < F.lit(cut)),
+    first = replay(spark, t.commands.filter(F.col("ts") < moment(cut)),
                    opening_state(t.units, t.assembled, t.sale_order, t.sale_detail), dims, sc)
     saved = first.next_state()
-    second = replay(spark, t.commands.filter(F.col("ts") >= F.lit(cut)), saved, dims, sc)
+    second = replay(spark, t.commands.filter(F.col("ts") >= moment(cut)), saved, dims, sc)
     return first.status.unionByName(second.status)
 
 
 def stock_as_of(spark: SparkSession, base: str, as_of: dt.datetime = MID_YEAR) -> DataFrame:
-    cmds = Tables(spark, base).commands.filter(F.col("ts") <= F.lit(as_of))
+    cmds = Tables(spark, base).commands.filter(F.col("ts") <= moment(as_of))
     return _replay(spark, base, cmds, "as-of").stock_balance()
 
 
 def unit_location_as_of(spark: SparkSession, base: str, as_of: dt.datetime = MID_YEAR) -> DataFrame:
-    cmds = Tables(spark, base).commands.filter(F.col("ts") <= F.lit(as_of))
+    cmds = Tables(spark, base).commands.filter(F.col("ts") <= moment(as_of))
     return _replay(spark, base, cmds, "as-of").unit_state()
 
 

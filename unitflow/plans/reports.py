@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitflow.functions.columns import month_start, seconds_between, sold_label
+from unitflow.functions.columns import moment, month_start, seconds_between, sold_label
 from unitflow.operators.ids import running_total
 from unitflow.plans.replay import ReplayResult, opening_units
 from unitflow.sources.tables import MONEY_TYPE, location_types
@@ -210,7 +210,7 @@ def stock_aging(r: ReplayResult, at: dt.datetime = dt.datetime(2022, 1, 1)) -> D
     """Unsold units by how long they have sat at their node at ``at``."""
     u = r.unit_state(with_arrival=True).filter(F.col("is_sold") == F.lit(False))
     j = u.join(r.commands.select(F.col("seq").alias("arr_seq"), F.col("ts").alias("_arrived")), "arr_seq", "left")
-    days = F.floor(seconds_between(F.lit(at).cast("timestamp_ntz"), F.col("_arrived")) / F.lit(86400.0))
+    days = F.floor(seconds_between(moment(at), F.col("_arrived")) / F.lit(86400.0))
     bucket = (
         F.when(F.col("_arrived").isNull(), "opening").when(days < 30, "0-29d").when(days < 90, "30-89d")
         .otherwise("90d+"))
