@@ -61,7 +61,48 @@ def _propagate(edges: DataFrame, seed: DataFrame, scratch: Scratch) -> DataFrame
     return out
 
 
+# Written path tables of this process, by the identity of the warehouse files.
+_PATHS_WRITTEN: dict[tuple, str] = {}
+
+
+def _files_key(df: DataFrame) -> tuple | None:
+    """The input files of a file-backed DataFrame with size and modification
+    time, or None when it is not read from files (then nothing is reused)."""
+    spark = df.sparkSession
+    try:
+        files = sorted(df.inputFiles())
+    except Exception:
+        return None
+    if not files:
+        return None
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamp = []
+    for f in files:
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        st = p.getFileSystem(conf).getFileStatus(p)
+        stamp.append((f, int(st.getLen()), int(st.getModificationTime())))
+    return (spark.sparkContext.applicationId, str(df.schema), tuple(stamp))
+
+
 def network_paths(warehouse: DataFrame, scratch: Scratch) -> DataFrame:
+    """Label every node (see ``walk_network``); the written result is reused by
+    later jobs of the same session while the warehouse files are unchanged."""
+    key = _files_key(warehouse.select("warehouse_id", "supplier_id", "type_id"))
+    spark = warehouse.sparkSession
+    if key is not None and key in _PATHS_WRITTEN:
+        try:
+            return spark.read.parquet(_PATHS_WRITTEN[key])
+        except Exception:
+            _PATHS_WRITTEN.pop(key, None)
+    paths = walk_network(warehouse, scratch)
+    written = paths.inputFiles()
+    if key is not None and written:
+        _PATHS_WRITTEN[key] = written[0].rsplit("/", 1)[0]
+    return paths
+
+
+def walk_network(warehouse: DataFrame, scratch: Scratch) -> DataFrame:
     """Label every node: warehouse_id, end_kind, end_node, level, grp.
 
     end_kind is 'root' (walk ends at a node without parent, end_node is that
