@@ -1,10 +1,10 @@
 """Data-quality audits and keyed updates of the snapshot tables.
 
-The source database enforced keys and references at write time, one row at a
-time.  Parquet tables enforce nothing, so the same rules run here as table
-scans: key violations by grouping, orphans by anti-joins, length limits by
-column checks.  Every audit is a union of small aggregations, so each table
-is scanned once per rule with map-side partial aggregation.
+Parquet tables enforce no keys, references or column lengths, so the rules
+of the schema run here as table scans: key violations by grouping, orphans
+by anti-joins, length limits by column checks.  Every audit is a union of
+small aggregations, so each table is scanned once per rule with map-side
+partial aggregation.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from unitflow.functions.columns import trimmed_length
 from unitflow.sources.tables import MONEY_TYPE
 
-# Primary keys of the source schema.
+# Primary keys of the schema.
 PRIMARY_KEYS = {
     "continent": ["continent_id"],
     "country": ["country_id"],
@@ -30,7 +30,7 @@ PRIMARY_KEYS = {
     "stock": ["product_id", "warehouse_id"],
 }
 
-# Unique columns of the source schema.
+# Unique columns of the schema.
 UNIQUE_COLUMNS = {
     "units": ["serial"],
     "assembled": ["serial"],
@@ -253,7 +253,7 @@ FROM j WHERE counter IS NULL OR counter <> unsold
 def stock_precheck(commands: DataFrame, warehouse: DataFrame, stock: DataFrame) -> DataFrame:
     """Each transfer request judged alone against its supplier's stock counter.
 
-    The source's order of guards: short stock first (a three-valued '<', so a
+    Guards in order: short stock first (a three-valued '<', so a
     null quantity passes it), then a missing counter.
     """
     t = commands.distinct().filter(F.col("kind") == "T")

@@ -25,7 +25,7 @@ def zero() -> F.Column:
 # --- availability -----------------------------------------------------------
 
 def available_quantity(units: DataFrame) -> DataFrame:
-    """Recorded units per (product, node); sold units count too, as in the source."""
+    """Recorded units per (product, node); sold units count too (this is not the on-hand count)."""
     return units.distinct().groupBy("product_id", "warehouse_id").agg(
         F.count(F.lit(1)).alias("available_quantity")
     )
