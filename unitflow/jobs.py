@@ -48,13 +48,22 @@ def _kind(spark: SparkSession, base: str, kind: str) -> DataFrame:
 
 
 def write_outputs(r: ReplayResult, folder: str) -> None:
-    """Write every output table of a replay under ``folder``."""
+    """Write every output table of a replay under ``folder``.
+
+    The movement table is partitioned by kind, so readers of transfers or
+    sales skip the production rows; the ledger by month of its timestamp, so
+    date filters prune whole folders.  Rows are clustered on the partition
+    column first, so each partition gets few files.
+    """
     for name, df in [
-        ("command_status", r.status), ("movements", r.movements), ("unit_state", r.unit_state()),
-        ("stock", r.stock_balance()), ("ledger", r.ledger()), ("sale_order", r.sale_orders()),
-        ("sale_line", r.sale_lines()), ("returned_item", r.returns()), ("transfer_log", r.transfer_log()),
+        ("command_status", r.status), ("unit_state", r.unit_state()), ("stock", r.stock_balance()),
+        ("sale_order", r.sale_orders()), ("sale_line", r.sale_lines()), ("returned_item", r.returns()),
+        ("transfer_log", r.transfer_log()),
     ]:
         df.write.mode("error").parquet(f"{folder}/{name}")
+    r.movements.repartition("kind").write.mode("error").partitionBy("kind").parquet(f"{folder}/movements")
+    ledger = r.ledger().withColumn("month", F.date_format("ts", "yyyy-MM"))
+    ledger.repartition("month").write.mode("error").partitionBy("month").parquet(f"{folder}/ledger")
 
 
 # --- the replay and its tables ---------------------------------------------------
