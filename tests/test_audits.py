@@ -69,6 +69,7 @@ def test_stock_reconciliation_finds_overwritten_counters(spark, data_dir):
 
 
 def test_sale_reconciliation_statuses(spark):
+    # Sales and lines made up for the test, one per status.
     orders = spark.createDataFrame([(1, 1, Decimal("10.00"), None), (2, 1, None, None), (3, 1, Decimal("5.00"), None),
                                     (4, 1, Decimal("7.00"), None), (5, 1, Decimal("3.00"), None)],
                                    "sale_no bigint, customer_id bigint, total decimal(9,2), ts timestamp_ntz")

@@ -31,6 +31,7 @@ def test_production_cost_half_up_and_missing(spark):
 
 
 def test_serial_label_is_unpadded(spark):
+    # A factory name and times made up for the test.
     df = spark.createDataFrame(
         [("Mexico Plant", dt.datetime(2021, 1, 5, 3, 4, 5)), ("Mexico Plant", dt.datetime(2021, 1, 1, 11, 4, 5)),
          ("Mexico Plant", dt.datetime(2021, 1, 11, 1, 4, 5)), (None, dt.datetime(2021, 1, 5, 3, 4, 5))],
