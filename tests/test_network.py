@@ -53,3 +53,20 @@ def test_generate_stores(spark, tmp_path):
     ids = {r.warehouse_id for r in got.values()}
     assert len(ids) == 12 and min(ids) > 13
     assert all(r.type_id == 5 and r.country_id == 10 for r in got.values())
+
+
+def test_reused_walk_follows_changed_files(spark, tmp_path):
+    from unitflow.sources.tables import SCHEMAS
+
+    # Two made-up versions of one warehouse table, written to the same folder.
+    folder = str(tmp_path / "w")
+    first = [(1, "Alpha Plant", 1, 10, None), (2, "Alpha Warehouse", 2, 10, 1)]
+    second = first + [(3, "Alpha Sub", 3, 10, 2)]
+    spark.createDataFrame(first, SCHEMAS["warehouse"]).write.parquet(f"{folder}/warehouse.parquet")
+    a = {r.warehouse_id: r.level for r in network.network_paths(Tables(spark, folder).warehouse, Scratch(spark)).collect()}
+    again = {r.warehouse_id: r.level
+             for r in network.network_paths(Tables(spark, folder).warehouse, Scratch(spark)).collect()}
+    spark.createDataFrame(second, SCHEMAS["warehouse"]).write.mode("overwrite").parquet(f"{folder}/warehouse.parquet")
+    b = {r.warehouse_id: r.level for r in network.network_paths(Tables(spark, folder).warehouse, Scratch(spark)).collect()}
+    assert a == again == {1: 1, 2: 2}
+    assert b == {1: 1, 2: 2, 3: 3}
