@@ -32,3 +32,16 @@ def test_result_does_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
+
+
+@pytest.mark.parametrize("kind", ["T", "S", "R"])
+def test_single_kind_replays_equal_the_model(spark, data_dir, kind):
+    base = f"{data_dir}/odd"
+    cmds = [c for c in seqmodel.load(base, "commands") if c["kind"] == kind]
+    m = seqmodel.run(base, commands=cmds)
+    from unitflow.sources.tables import Tables
+
+    r = replay_tables(spark, base, Tables(spark, base).commands.filter(F.col("kind") == kind))
+    assert {x.seq: (x.kind, x.status, x.reference_no) for x in r.status.collect()} == m["status"]
+    moves = {(x.seq, x.serial): (x.kind, x.from_id, x.to_id, x.amount) for x in r.movements.collect()}
+    assert moves == {(x["seq"], x["serial"]): (x["kind"], x["from_id"], x["to_id"], x["amount"]) for x in m["moves"]}
