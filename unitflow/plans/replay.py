@@ -418,7 +418,6 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
         (F.col("end_kind") == "cycle").alias("on_loop"),
     )
     paths = paths.withColumn("on_loop", F.col("on_loop") & (F.col("level") == 1))
-    max_level = paths.agg(F.max("level")).first()[0] or 0
 
     # Requests: transfers take from the receiver's supplier, sales at their node.
     good = cmds.filter(~F.col("bad"))
@@ -471,11 +470,13 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
         "product_id", F.col("factory_id").alias("node"), "seq", "work_id", "quantity", "factory_name",
         F.col("production_cost").alias("cost"))
 
+    # Levels below the deepest request can move nothing: stop there.
+    last_level = all_events.filter(F.col("etype").isin(al.TRANSFER, al.SALE)).agg(F.max("level")).first()[0] or 0
     admitted_parts: list[DataFrame] = []
     move_parts: list[DataFrame] = []
     arrivals_in = None       # T requests admitted one level up: inflow events here
     arriving_units = None    # their units: product_id, node, seq, serial, unit_no, cost, ordinal
-    for level in range(1, max_level + 1):
+    for level in range(1, last_level + 1):
         lvl = F.col("level") == level
         events = all_events.filter(lvl).select(*ev_cols, "on_loop")
         if arrivals_in is not None:
