@@ -47,6 +47,11 @@ def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
         yield np.unique(found[a:b])
 
 
+def _node(grams: np.ndarray) -> int | None:
+    """A digest of the set; none for an empty one."""
+    return xxhash.xxh3_64_intdigest(grams.data) - (1 << 63) if len(grams) else None
+
+
 def _parities(grams: np.ndarray) -> np.ndarray:
     """Which of 256 classes hold an odd number of n-grams."""
     odd = np.bincount((grams & np.uint64(64 * PARITIES - 1)).astype(np.int64), minlength=64 * PARITIES) & 1
@@ -80,13 +85,13 @@ def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 for grams in _sets(block.column("text"), n):
                     counted = int(np.searchsorted(grams, below))
                     size.append(len(grams))
-                    node.append(xxhash.xxh3_64_intdigest(grams.data) if len(grams) else None)
+                    node.append(_node(grams))
                     first.append(grams[:max(counted, _prefix(len(grams), percent))].view(np.int64))
                     parity.append(_parities(grams))
                 ends = np.cumsum([0, *map(len, first)])
                 yield pa.RecordBatch.from_arrays([
                     block.column("doc_id"), block.column("key"), block.column("row"), pa.array(size, pa.int64()),
-                    pa.array([None if x is None else x - (1 << 63) for x in node], pa.int64()),
+                    pa.array(node, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *first]))),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * PARITIES, pa.int32()),
                                              pa.array(np.concatenate([np.zeros(0, np.int64), *parity])))],
@@ -132,14 +137,6 @@ def _possible(a: str, b: str, percent: int) -> Column:
             & (differ <= size + other - 2 * needed))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are linked."""
-    met = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    both = F.size(F.array_intersect("x", "y"))
-    return met.withColumn("both", both).filter(
-        F.col("both") * 100 >= (F.size("x") + F.size("y") - F.col("both")) * percent).select("a", "b")
-
-
 def _whole_sets(docs: DataFrame, keys: DataFrame, n: int) -> DataFrame:
     """(node, grams) of the documents with these keys."""
 
@@ -149,14 +146,26 @@ def _whole_sets(docs: DataFrame, keys: DataFrame, n: int) -> DataFrame:
                 grams = list(_sets(block.column("text"), n))
                 ends = np.cumsum([0, *map(len, grams)])
                 yield pa.RecordBatch.from_arrays([
-                    block.column("node"),
+                    pa.array(map(_node, grams), pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(
                         [np.zeros(0, np.uint64), *grams]).view(np.int64)))], names=["node", "grams"])
 
-    return docs.select(document_key().alias("key"), "text").join(keys, "key").select("node", "text").mapInArrow(
+    return docs.select(document_key().alias("key"), "text").join(keys, "key", "left_semi").select("text").mapInArrow(
         run, "node long, grams array<long>").dropDuplicates(["node"])
 
 
+def _verified(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, n: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs (a, b) that are linked.  Only texts in a pair are read again."""
+    pairs = scratch.write(pairs, "pairs")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    keys = scratch.write(nodes.select("node", "key").join(asked, "node").select("key").distinct().orderBy("key"), "asked")
+    sets = scratch.write(_whole_sets(docs, keys, n), "sets")
+    met = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    both = F.size(F.array_intersect("x", "y"))
+    return met.withColumn("both", both).filter(
+        F.col("both") * 100 >= (F.size("x") + F.size("y") - F.col("both")) * percent).select("a", "b")
+
+
 def groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, key, row, size, group_id): for each row its number of distinct n-grams
     and the smallest id among the documents it is joined to by links."""
@@ -166,8 +175,6 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         F.min(F.struct("key", "size", "first", "parity")).alias("s")).select("node", "s.*")
     nodes = scratch.write(nodes, "nodes")
     prefix = scratch.write(prefixes(nodes, percent), "prefixes")
-    asked = scratch.write(nodes.join(prefix.select("node").distinct(), "node").select("key", "node"), "asked")
-    sets = scratch.write(_whole_sets(docs, asked, n), "sets")
 
     who = F.struct("place", "size", "node", "parity")
     leads = prefix.groupBy("gram").agg(F.array(F.min(who), F.min_by(who, F.xxhash64("gram", "node"))).alias("l")).select(
@@ -175,7 +182,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     star = prefix.alias("p").join(leads.alias("l"), "gram").filter(
         (F.col("p.node") != F.col("l.node")) & _possible("p", "l", percent)).select(
         F.col("p.node").alias("a"), F.col("l.node").alias("b")).distinct()
-    near_leader = scratch.write(_verified(star, sets, percent), "leaders")
+    near_leader = scratch.write(_verified(docs, star, nodes, n, percent, scratch), "leaders")
     found = scratch.write(components(near_leader, scratch), "found")
 
     known = prefix.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -183,7 +190,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     apart = known.alias("x").join(known.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.node") < F.col("y.node"))
                                   & (F.col("x.component") != F.col("y.component")) & _possible("x", "y", percent)).select(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_verified(apart, sets, percent))
+    links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_verified(docs, apart, nodes, n, percent, scratch))
     whole = scratch.write(components(links, scratch), "components")
     label = F.coalesce("component", "node")
     least = rows.filter("size > 0").join(whole, "node", "left").groupBy(label.alias("component")).agg(
