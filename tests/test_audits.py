@@ -47,13 +47,14 @@ def test_typed_load_finds_long_names(spark, data_dir):
         "product_name", F.when(F.col("product_id") % 41 == 0, F.lit(long_name)).otherwise(F.rtrim("product_name")))
     tables["product"] = tables["product"].withColumn(
         "product_name", F.when(F.col("product_id") % 41 == 1, F.lit("y" * 50 + "   ")).otherwise(F.col("product_name")))
-    fits, bad = audit.typed_load(tables)
+    fits, misfits, bad = audit.typed_load(tables)
     rows = {(r.row_key, r.length) for r in bad.filter(F.col("table_name") == "product").collect()}
     want = {(str(r.product_id), 51) for r in tables["product"].filter(F.col("product_id") % 41 == 0).collect()}
     assert want and want <= rows
     trailing = {str(r.product_id) for r in tables["product"].filter(F.col("product_id") % 41 == 1).collect()}
     assert not trailing & {k for k, _ in rows}
-    assert fits["product"].count() + len(rows) == tables["product"].distinct().count()
+    assert {str(r.product_id) for r in misfits["product"].collect()} == {k for k, _ in rows}
+    assert fits["product"].count() + misfits["product"].count() == tables["product"].distinct().count()
 
 
 def test_stock_reconciliation_finds_overwritten_counters(spark, data_dir):

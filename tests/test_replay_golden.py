@@ -33,6 +33,8 @@ def golden(spark, tmp_path_factory):
             (13770, "Mexico 7 Store 1", 5, 52, 7171), (13772, "Mexico 7 Store 2", 5, 52, 7171),
         ],
         "buyer": [(3, "Ana", "Ruiz", None, "P3")],
+        # No header names this line's sale, and the log gives its number to another one.
+        "sale_detail": [(1, 1210, "OLD-1", Decimal("5.00"))],
         "commands": [
             _cmd(1, "A", 1210, 10, 3511), _cmd(2, "T", 1210, 6, 6291), _cmd(3, "T", 1210, 7, 6291),
             _cmd(4, "T", 1210, 3, 6291), _cmd(5, "T", 1216, 1, 6291), _cmd(6, "T", 1210, 3, 6618),

@@ -53,6 +53,14 @@ def test_stream_ingest_equals_batch_across_restart(spark, data_dir, tmp_path):
     assert late.count() == want.filter(is_late()).count() > 0
 
 
+def test_a_log_in_part_files_is_read_whole(spark, data_dir, tmp_path):
+    log = read_commands(spark, f"{data_dir}/sf0.001")
+    log.repartition(3).write.parquet(str(tmp_path / "commands.parquet"))
+    one = run_late_commands(spark, f"{data_dir}/sf0.001", str(tmp_path / "one"))
+    parts = run_late_commands(spark, str(tmp_path), str(tmp_path / "parts"))
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, parts.collect())) != []
+
+
 def test_stream_replay_equals_batch_over_commands_on_time(spark, data_dir, tmp_path):
     src = tmp_path / "src"
     src.mkdir()

@@ -20,6 +20,7 @@ from unitflow.plans.replay import (
     Dims,
     ReplayResult,
     distinct_commands,
+    load_state,
     opening_state,
     price_orders,
     produce,
@@ -53,7 +54,8 @@ def write_outputs(r: ReplayResult, folder: str) -> None:
     The movement table is partitioned by kind, so readers of transfers or
     sales skip the production rows; the ledger by month of its timestamp, so
     date filters prune whole folders.  Rows are clustered on the partition
-    column first, so each partition gets few files.
+    column and a range of commands, so each partition gets few files and a
+    large one is written by many tasks.
     """
     for name, df in [
         ("command_status", r.status), ("unit_state", r.unit_state()), ("stock", r.stock_balance()),
@@ -61,9 +63,9 @@ def write_outputs(r: ReplayResult, folder: str) -> None:
         ("transfer_log", r.transfer_log()),
     ]:
         df.write.mode("error").parquet(f"{folder}/{name}")
-    r.movements.repartition("kind").write.mode("error").partitionBy("kind").parquet(f"{folder}/movements")
+    r.movements.repartitionByRange("kind", "seq").write.mode("error").partitionBy("kind").parquet(f"{folder}/movements")
     ledger = r.ledger().withColumn("month", F.date_format("ts", "yyyy-MM"))
-    ledger.repartition("month").write.mode("error").partitionBy("month").parquet(f"{folder}/ledger")
+    ledger.repartitionByRange("month", "ts").write.mode("error").partitionBy("month").parquet(f"{folder}/ledger")
 
 
 # --- the replay and its tables ---------------------------------------------------
@@ -115,8 +117,10 @@ def replay_incremental(spark: SparkSession, base: str, cut: dt.datetime = MID_YE
     sc = Scratch(spark, "incremental")
     first = replay(spark, t.commands.filter(F.col("ts") < moment(cut)),
                    opening_state(t.units, t.assembled, t.sale_order, t.sale_detail), dims, sc)
-    saved = first.next_state()
+    first.next_state(f"{sc.root}/state-1")
+    saved = load_state(spark, f"{sc.root}/state-1")
     second = replay(spark, t.commands.filter(F.col("ts") >= moment(cut)), saved, dims, sc)
+    second.next_state(f"{sc.root}/state-2")
     return first.status.unionByName(second.status)
 
 
@@ -294,9 +298,11 @@ def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     from unitflow.plans import models
 
     t = Tables(spark, base)
-    span = t.commands.agg(F.min(F.to_date("ts")).alias("a"), F.max(F.to_date("ts")).alias("b")).first()
-    history = models.sales_history(t.commands, t.sale_order, t.sale_detail, t.units, t.warehouse)
-    return models.demand_forecast(history, span["a"], span["b"])
+    history = Scratch(spark, "demand").write(
+        models.sales_history(t.commands, t.sale_order, t.sale_detail, t.units, t.warehouse), "history")
+    last = t.commands.agg(F.max(F.to_date("ts"))).first()[0]
+    first = history.agg(F.min("day")).first()[0] or last
+    return models.demand_forecast(history, first, last)
 
 
 def return_risk_model(spark: SparkSession, base: str) -> DataFrame:
@@ -435,12 +441,13 @@ def foreign_key_audit(spark: SparkSession, base: str) -> DataFrame:
 
 
 def typed_load_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Violations of the declared lengths; fitting rows and violations are written."""
+    """Violations of the declared lengths; fitting rows, rows that do not fit and violations are written."""
     sc = Scratch(spark, "typed")
-    fits, bad = audit.typed_load(_tables(spark, base))
+    fits, misfits, bad = audit.typed_load(_tables(spark, base))
     for name, df in fits.items():
-        df.write.parquet(sc.path(f"typed-{name}"))
-    return sc.write(bad, "quarantine")
+        df.write.parquet(f"{sc.root}/typed/{name}")
+        misfits[name].write.parquet(f"{sc.root}/quarantine/{name}")
+    return sc.write(bad, "violations")
 
 
 def serial_consistency(spark: SparkSession, base: str) -> DataFrame:

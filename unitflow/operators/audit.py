@@ -127,14 +127,15 @@ def foreign_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def typed_load(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Split each table into rows that fit the declared lengths and violations.
+def typed_load(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]:
+    """Split each table into rows that fit the declared lengths and rows that do not, and list violations.
 
     Length counts characters after dropping trailing spaces; null never
-    violates.  Returns (fitting rows per table, one violation row per distinct
+    violates.  Returns (fitting rows per table, other rows per table, one violation row per distinct
     row and column: table_name, row_key, column_name, length, max_length).
     """
     fits: dict[str, DataFrame] = {}
+    misfits: dict[str, DataFrame] = {}
     parts = []
     for name, limits in COLUMN_LIMITS.items():
         if name not in tables:
@@ -143,14 +144,14 @@ def typed_load(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Data
         first = df.columns[0]
         too_long = reduce(lambda a, b: a | b, [
             F.coalesce(trimmed_length(F.col(c)) > n, F.lit(False)) for c, n in limits.items()])
-        fits[name] = df.filter(~too_long)
+        fits[name], misfits[name] = df.filter(~too_long), df.filter(too_long)
         for c, n in limits.items():
             bad = df.filter(trimmed_length(F.col(c)) > n)
             parts.append(bad.select(
                 F.lit(name).alias("table_name"), F.col(first).cast("string").alias("row_key"),
                 F.lit(c).alias("column_name"), trimmed_length(F.col(c)).cast("int").alias("length"),
                 F.lit(n).cast("int").alias("max_length")))
-    return fits, _union(parts)
+    return fits, misfits, _union(parts)
 
 
 def serial_consistency(units: DataFrame, assembled: DataFrame) -> DataFrame:

@@ -99,7 +99,8 @@ def opening_state(units: DataFrame, assembled: DataFrame, sale_order: DataFrame,
     stock = u.groupBy("product_id", "warehouse_id").agg(
         F.count(F.when(F.col("is_sold") == F.lit(False), 1)).alias("quantity")
     )
-    lines = sale_detail.distinct().select(
+    # A line without a header belongs to no sale; its number may be given to a later one.
+    lines = sale_detail.distinct().join(sale_order.select("sale_no"), "sale_no", "left_semi").select(
         "sale_no", "product_id", "serial", F.col("sale_price").cast(MONEY_TYPE).alias("sale_price")
     )
     sales = sale_order.select("sale_no").distinct().withColumn("sale_seq", F.lit(None).cast("bigint"))
