@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from unitflow.llm import words
 
@@ -61,7 +62,7 @@ def fingerprints(texts: pa.Array) -> list[str]:
     return [row.tobytes().hex() for row in bits]
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fingerprint(text: pd.Series) -> pd.Series:
     """A column's fingerprints."""
     whole = pa.RecordBatch.from_arrays([pa.array(text, pa.large_string())], names=["text"])
