@@ -74,31 +74,31 @@ def row_key() -> Column:
 
 
 def signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(doc_id, key, row, size, node, first, parity): per row the number of its n-grams,
+    """(doc_id, key, row, size, node, counted, first, parity): per row the number of its n-grams,
     a digest of the set, and the n-grams from which its prefix is taken."""
     below = np.uint64(min(_counted_part(percent) << 11, 2**64 - 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words.slices(batch, "text", 4 << 20):
-                size, node, first, parity = [], [], [], []
+                size, node, counted, first, parity = [], [], [], [], []
                 for grams in _sets(block.column("text"), n):
-                    counted = int(np.searchsorted(grams, below))
+                    counted.append(int(np.searchsorted(grams, below)))
                     size.append(len(grams))
                     node.append(_node(grams))
-                    first.append(grams[:max(counted, _prefix(len(grams), percent))].view(np.int64))
+                    first.append(grams[:max(counted[-1], _prefix(len(grams), percent))].view(np.int64))
                     parity.append(_parities(grams))
                 ends = np.cumsum([0, *map(len, first)])
                 yield pa.RecordBatch.from_arrays([
                     block.column("doc_id"), block.column("key"), block.column("row"), pa.array(size, pa.int64()),
-                    pa.array(node, pa.int64()),
+                    pa.array(node, pa.int64()), pa.array(counted, pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *first]))),
                     pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * PARITIES, pa.int32()),
                                              pa.array(np.concatenate([np.zeros(0, np.int64), *parity])))],
-                    names=["doc_id", "key", "row", "size", "node", "first", "parity"])
+                    names=["doc_id", "key", "row", "size", "node", "counted", "first", "parity"])
 
     return docs.select("doc_id", document_key().alias("key"), row_key().alias("row"), "text").mapInArrow(
-        run, "doc_id long, key long, row long, size long, node long, first array<long>, parity array<long>")
+        run, "doc_id long, key long, row long, size long, node long, counted long, first array<long>, parity array<long>")
 
 
 def _prefix(size: int, percent: int) -> int:
@@ -114,14 +114,17 @@ def prefixes(nodes: DataFrame, percent: int) -> DataFrame:
     # The counted part comes first, by rising use; the rest, which only short prefixes need, stays in order of hash.
     counted = F.shiftrightunsigned("gram", 11) < F.lit(_counted_part(percent))
     order = F.struct((~counted).alias("late"), F.when(counted, F.col("uses")).otherwise(0).alias("uses"), "gram")
-    mine = grams.join(shared, "gram").groupBy("node").agg(F.sort_array(F.collect_list(order)).alias("shared"))
-    alone = F.size(F.filter("first", lambda g: F.shiftrightunsigned(g, 11) < F.lit(_counted_part(percent)))) - F.size(
-        F.filter("shared", lambda g: ~g["late"]))
-    each = nodes.join(mine, "node").select("node", "size", "parity", "first", alone.alias("alone"),
-                                           F.posexplode("shared").alias("at", "s"))
+    mine = grams.join(shared, "gram").groupBy("node").agg(
+        F.sort_array(F.collect_list(order)).alias("shared"), F.count_if(counted).alias("n_shared"))
+    # Counted n-grams that no other node has come before all others.
+    alone = F.col("counted") - F.col("n_shared")
+    longest = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    each = nodes.join(mine, "node").filter(longest > alone).select(
+        "node", "size", "parity", "first", alone.alias("alone"), longest.alias("longest"),
+        F.posexplode(F.slice("shared", F.lit(1), (longest - alone).cast("int"))).alias("at", "s"))
     place = F.when(F.col("s.late"), F.array_position("first", F.col("s.gram")) - 1).otherwise(F.col("alone") + F.col("at"))
-    return each.select(F.col("s.gram").alias("gram"), "node", "size", place.alias("place"), "parity").filter(
-        F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100))
+    return each.select(F.col("s.gram").alias("gram"), "node", "size", place.alias("place"), "parity", "longest").filter(
+        "place < longest").drop("longest")
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
@@ -172,7 +175,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "near")
     rows = scratch.write(signatures(docs, n, percent), "signatures")
     nodes = rows.filter("size > 0").groupBy("node").agg(
-        F.min(F.struct("key", "size", "first", "parity")).alias("s")).select("node", "s.*")
+        F.min(F.struct("key", "size", "counted", "first", "parity")).alias("s")).select("node", "s.*")
     nodes = scratch.write(nodes, "nodes")
     prefix = scratch.write(prefixes(nodes, percent), "prefixes")
 
