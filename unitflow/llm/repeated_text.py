@@ -28,7 +28,9 @@ from unitflow.session import Scratch
 #: A cut wherever so many top bits are zero: a chunk has about 32 + 2^5 bytes.
 CUT_BITS = 5
 WINDOW = 32
-LEAST_BYTES = 160
+#: A repeated passage of 50 short words keeps about 200 bytes between its outermost cuts;
+#: common single lines stay below this.
+LEAST_BYTES = 100
 _GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
