@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from unitflow.functions.columns import moment
 from unitflow.operators import audit, network, sketches
 from unitflow.operators.ids import number_rows
-from unitflow.plans import reports, snapshot
+from unitflow.plans import reports, snapshot, statements
 from unitflow.plans.replay import (
     Dims,
     ReplayResult,
@@ -34,6 +34,8 @@ from unitflow.sources.tables import Tables
 
 # The moment of the log the as-of reports and the two-run replay split at.
 MID_YEAR = dt.datetime(2021, 7, 1)
+# The end of the log, before which demand is counted.
+YEAR_END = dt.datetime(2022, 1, 1)
 
 
 def _replay(spark: SparkSession, base: str, commands: DataFrame | None = None,
@@ -49,7 +51,9 @@ def _kind(spark: SparkSession, base: str, kind: str) -> DataFrame:
 
 
 def write_outputs(r: ReplayResult, folder: str) -> None:
-    """Write every output table of a replay under ``folder``.
+    """Write every output table of a replay, and the commands it applied, under ``folder``.
+
+    ``statements.SavedReplay`` reads them back.
 
     The movement table is partitioned by kind, so readers of transfers or
     sales skip the production rows; the ledger by month of its timestamp, so
@@ -60,7 +64,7 @@ def write_outputs(r: ReplayResult, folder: str) -> None:
     for name, df in [
         ("command_status", r.status), ("unit_state", r.unit_state()), ("stock", r.stock_balance()),
         ("sale_order", r.sale_orders()), ("sale_line", r.sale_lines()), ("returned_item", r.returns()),
-        ("transfer_log", r.transfer_log()),
+        ("transfer_log", r.transfer_log()), ("commands", r.commands),
     ]:
         df.write.mode("error").parquet(f"{folder}/{name}")
     r.movements.repartitionByRange("kind", "seq").write.mode("error").partitionBy("kind").parquet(f"{folder}/movements")
@@ -254,7 +258,7 @@ def return_rate_by_product(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_ledger_totals(spark: SparkSession, base: str) -> DataFrame:
-    return reports.daily_ledger_totals(_replay(spark, base).ledger())
+    return reports.daily_ledger_totals(_replay(spark, base).ledger_rows())
 
 
 def node_flow(spark: SparkSession, base: str) -> DataFrame:
@@ -287,6 +291,34 @@ def dwell_time_by_tier(spark: SparkSession, base: str) -> DataFrame:
     return reports.dwell_time_by_tier(_replay(spark, base), Tables(spark, base).warehouse)
 
 
+def customer_statement(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer's sales and refunds in order, with the running balance."""
+    t = Tables(spark, base)
+    return statements.customer_statement(_replay(spark, base), t.sale_order, t.sale_detail)
+
+
+def recall_register(spark: SparkSession, base: str) -> DataFrame:
+    """The units of each production batch from which one came back with a factory defect."""
+    t = Tables(spark, base)
+    return statements.recall_register(_replay(spark, base), t.assembled, t.sale_order)
+
+
+def stock_roll_forward(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly stock statement per product and node, from the saved tables of a replay."""
+    r = _replay(spark, base)
+    folder = f"{r.scratch.root}/outputs"
+    write_outputs(r, folder)
+    return statements.stock_roll_forward(statements.SavedReplay(spark, folder))
+
+
+def replenishment_plan(spark: SparkSession, base: str, until: dt.datetime = YEAR_END) -> DataFrame:
+    """Units each node must order, and each factory make, to cover four weeks' demand."""
+    t = Tables(spark, base)
+    r = _replay(spark, base)
+    chain = network.supply_chain(t.warehouse, t.country, t.continent, r.scratch)
+    return statements.replenishment_plan(t.commands, t.product, chain, r.stock_balance(), until, r.scratch)
+
+
 def replay_invariant_check(spark: SparkSession, base: str) -> DataFrame:
     return reports.replay_invariant_check(_replay(spark, base), Tables(spark, base).units)
 

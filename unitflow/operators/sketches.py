@@ -11,10 +11,11 @@ at most N / (k + 1).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unitflow.functions.columns import month_start
+from unitflow.session import Scratch
 
 
 def approx_distinct_buyers(commands: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -58,8 +59,9 @@ def approx_cost_quantiles(units: DataFrame, warehouse: DataFrame, accuracy: int
 
 def _misra_gries(k: int):
     def summarise(batches):
-        counts = pd.Series(dtype="int64")
+        counts, rows = pd.Series(dtype="int64"), 0
         for pdf in batches:
+            rows += len(pdf)
             key = list(zip(pdf["product_id"].tolist(), pdf["warehouse_id"].tolist()))
             add = pd.Series(1, index=pd.MultiIndex.from_tuples(key) if key else None, dtype="int64")
             if add.empty:
@@ -69,6 +71,7 @@ def _misra_gries(k: int):
             if len(counts) > k:
                 cut = counts.nlargest(k + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
+        yield pd.DataFrame({"product_id": [None], "warehouse_id": [None], "c": [rows]})
         if not counts.empty:
             yield pd.DataFrame({
                 "product_id": [i[0] for i in counts.index],
@@ -81,7 +84,8 @@ def _misra_gries(k: int):
 def approx_heavy_hitters(commands: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
     """(product, node) pairs carrying at least ``share`` of the stock commands.
 
-    One pass: each partition summarises its rows in at most k counters; the
+    One pass: each partition summarises its rows in at most k counters, beside
+    a row without keys for their number.  Only the summaries are kept; the
     merged summary undercounts any pair by at most N / (k + 1), so pairs are
     reported when their estimate reaches share x N - N / (k + 1).
     """
@@ -89,15 +93,15 @@ def approx_heavy_hitters(commands: DataFrame, share: float = 0.01, k: int = 2000
         F.col("kind").isin("A", "T", "S") & F.col("product_id").isNotNull() & F.col("warehouse_id").isNotNull()
     ).select("product_id", "warehouse_id")
     summaries = rows.mapInPandas(_misra_gries(k), "product_id bigint, warehouse_id bigint, c bigint")
-    merged = summaries.groupBy("product_id", "warehouse_id").agg(F.sum("c").alias("c"))
-    # Merging summaries: subtract the (k+1)-th largest counter; at most k survive.
-    # The merged table has at most k counters per partition, so ranking it is bounded.
-    ranked = merged.withColumn("_r", F.row_number().over(
-        Window.orderBy(F.desc("c"), "product_id", "warehouse_id"))).filter(F.col("_r") <= k + 1)
-    cut_row = ranked.filter(F.col("_r") == k + 1).select("c").first()
-    cut = cut_row["c"] if cut_row else 0
-    n = rows.count()
-    threshold = n * share - n / (k + 1)
-    return ranked.filter(F.col("_r") <= k).select(
+    merged = Scratch(commands.sparkSession, "hitters").write(
+        summaries.groupBy("product_id", "warehouse_id").agg(F.sum("c").alias("c")), "counters")
+    n = merged.filter("product_id is null").agg(F.sum("c")).first()[0] or 0
+    # Merging summaries: subtract the (k+1)-th largest counter, so at most k stay above 0.
+    counters = merged.filter("product_id is not null")
+    top = counters.select("c").orderBy(F.desc("c")).limit(k + 1)
+    least = top.agg(F.count("*").alias("n"), F.min("c").alias("c")).first()
+    cut = least["c"] if least["n"] > k else 0
+    threshold = max(n * share - n / (k + 1), 1)
+    return counters.select(
         "product_id", "warehouse_id", (F.col("c") - F.lit(cut)).cast("bigint").alias("est_count")
     ).filter(F.col("est_count") >= F.lit(threshold))

@@ -295,8 +295,8 @@ class ReplayResult:
             self.commands.drop("kind"), "seq"
         )
 
-    def ledger(self) -> DataFrame:
-        """One row per accepted command, numbered in seq order."""
+    def ledger_rows(self) -> DataFrame:
+        """One ledger row per accepted command, not numbered: enough for totals."""
         # All units of a work order share one cost, so its amount is quantity x cost.
         made = self.orders.select(
             "seq", (F.col("quantity") * F.col("production_cost")).cast(MONEY_TYPE).alias("amount"),
@@ -306,7 +306,7 @@ class ReplayResult:
             F.min("product_id").alias("_lp"),
         ).unionByName(made)
         ok = self.ok_commands().join(per_cmd, "seq", "left")
-        rows = ok.select(
+        return ok.select(
             "seq",
             F.when(F.col("kind") == "R", F.col("_lp")).otherwise(F.col("product_id")).alias("product_id"),
             "reference_no", "kind",
@@ -314,7 +314,10 @@ class ReplayResult:
             .cast("bigint").alias("quantity"),
             "ts", F.col("amount").cast(MONEY_TYPE).alias("amount"),
         )
-        numbered = number_rows(rows, ["seq"], start=self.state.counters["transaction"], name="transaction_id")
+
+    def ledger(self) -> DataFrame:
+        """One row per accepted command, numbered in seq order."""
+        numbered = number_rows(self.ledger_rows(), ["seq"], start=self.state.counters["transaction"], name="transaction_id")
         return numbered.select("transaction_id", "seq", "product_id", "reference_no", "kind", "quantity", "ts",
                                "amount")
 
@@ -333,17 +336,21 @@ class ReplayResult:
             F.col("amount").alias("sale_price"),
         )
 
-    def returns(self) -> DataFrame:
+    def return_rows(self) -> DataFrame:
+        """One row per returned line, not numbered."""
         r = self.movements.filter(F.col("kind") == "R").join(
             self.commands.select("seq", F.col("warehouse_id").alias("_loc"), "reason"), "seq"
         )
-        rows = r.select(
+        return r.select(
             "seq", F.col("reference_no").alias("sale_no"), "serial",
             return_reason(F.col("reason")).alias("reason"),
             return_location(F.col("_loc"), F.col("seq")).alias("warehouse_id"),
             F.col("amount").alias("refund"),
         )
-        numbered = number_rows(rows, [F.col("seq"), F.col("serial").asc_nulls_first()],
+
+    def returns(self) -> DataFrame:
+        """One row per returned line, numbered in seq order."""
+        numbered = number_rows(self.return_rows(), [F.col("seq"), F.col("serial").asc_nulls_first()],
                                start=self.state.counters["return_id"], name="return_id")
         return numbered.select("return_id", "seq", "sale_no", "serial", "reason", "warehouse_id", "refund")
 

@@ -110,7 +110,7 @@ def reason_key(reason: F.Column) -> F.Column:
 
 def returns_by_reason(r: ReplayResult) -> DataFrame:
     """Returned lines and refunds per month and normalised reason."""
-    ret = r.returns().join(r.commands.select("seq", "ts"), "seq")
+    ret = r.return_rows().join(r.commands.select("seq", "ts"), "seq")
     return ret.groupBy(month_start(F.col("ts")).alias("month"), reason_key(F.col("reason")).alias("reason_key")).agg(
         F.count(F.lit(1)).alias("returns"), F.sum("refund").cast(MONEY_TYPE).alias("refund"))
 
@@ -120,7 +120,7 @@ def return_rate_by_product(r: ReplayResult, sale_detail: DataFrame) -> DataFrame
     sold = sale_detail.distinct().select("sale_no", "product_id", "serial").unionByName(
         r.sale_lines().select("sale_no", "product_id", "serial"))
     per_line = sold.groupBy("sale_no", "serial", "product_id").agg(F.count(F.lit(1)).alias("_s"))
-    back = r.returns().groupBy("sale_no", "serial").agg(F.count(F.lit(1)).alias("_r"))
+    back = r.return_rows().groupBy("sale_no", "serial").agg(F.count(F.lit(1)).alias("_r"))
     j = per_line.join(back, (per_line.sale_no == back.sale_no) & per_line.serial.eqNullSafe(back.serial), "left")
     g = j.groupBy("product_id").agg(
         F.sum("_s").cast("bigint").alias("sold"),
@@ -256,7 +256,7 @@ def replay_invariant_check(r: ReplayResult, units: DataFrame) -> DataFrame:
     doubled = state.groupBy("serial").count().filter("count > 1").agg(F.count(F.lit(1)).alias("v"))
 
     per_cmd = m.groupBy("seq").agg(F.sum("amount").alias("_m"))
-    ledger = r.ledger().join(per_cmd, "seq", "left").filter(~F.col("amount").eqNullSafe(F.col("_m"))).agg(
+    ledger = r.ledger_rows().join(per_cmd, "seq", "left").filter(~F.col("amount").eqNullSafe(F.col("_m"))).agg(
         F.count(F.lit(1)).alias("v"))
 
     ok_r = r.status.filter((F.col("kind") == "R") & (F.col("status") == "ok")).select("seq", "reference_no")

@@ -13,7 +13,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unitflow.functions.columns import markup, production_cost, serial_label
+from unitflow.functions.columns import markup, production_cost, seconds_between, serial_label
+from unitflow.operators.ids import running_total
 from unitflow.sources.tables import MONEY_TYPE
 
 
@@ -239,10 +240,9 @@ def arrival_lag_by_day(commands: DataFrame) -> DataFrame:
 
     rows counts copies too; everything else is over distinct commands.  p99 is
     the exact smallest delay that at least 99 percent of the day's commands
-    do not exceed.
+    do not exceed.  Commands are first counted per delay, and the running count
+    over a day's delays is split over tasks.
     """
-    from unitflow.functions.columns import seconds_between
-
     rows = commands.groupBy(F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     d = commands.distinct().select(
         F.to_date("ts").alias("day"), seconds_between(F.col("received_ts"), F.col("ts")).alias("delay")
@@ -251,10 +251,11 @@ def arrival_lag_by_day(commands: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("commands"),
         F.count(F.when(F.col("delay") > 3600, 1)).alias("late"),
         F.max("delay").alias("max_delay_seconds"),
-        # percentile_disc picks an actual value: the smallest d with cume_dist >= 0.99.
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY delay)").alias("p99_delay_seconds"),
     )
-    return rows.join(per, "day", "left").select(
+    upto = running_total(d.groupBy("day", "delay").agg(F.count(F.lit(1)).alias("n")), "n", ["delay"], by=["day"], name="upto")
+    p99 = upto.join(per.select("day", "commands"), "day").filter(F.col("upto") * 100 >= F.col("commands") * 99).groupBy(
+        "day").agg(F.min("delay").alias("p99_delay_seconds"))
+    return rows.join(per, "day", "left").join(p99, "day", "left").select(
         "day", "rows", F.coalesce("commands", F.lit(0)).alias("commands"),
         F.coalesce("late", F.lit(0)).alias("late"), "max_delay_seconds", "p99_delay_seconds")
 
