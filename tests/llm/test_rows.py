@@ -102,6 +102,15 @@ def test_secrets_equal_plain_matching_and_link_parts(spark):
     assert linked == {7, 11}  # a bare key far from an identifier, and a lone address, are not reported
 
 
+def test_parts_link_across_long_neighbours(spark):
+    key, bare = "AKIA" + "Q7" * 8, "k" * 40  # made up for the test
+    texts = [f"token={'x' * 900} http://a.example/", f"http://a.example/{'p/' * 450} token=abcdef1",
+             f"{'. ' * 90}{key}{' ' * 200}{bare}", f"{'. ' * 90}{key}{' ' * 201}{bare}",
+             f"token=abcdef1{' ' * 201}10.0.0.1{' ' * 201}token=abcdef1"]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.base != r.spans} == {0, 1, 2}
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(spark):
     values = ["4111 1111 1111 1111", "4111111111111112", "1999-02-28", "2001-02-30", "10.20.30.40", "10.20.30.400",
               "+1 (212) 555-0100", "ann.lee7@mail.example.com", None, "", "plain text 12"]

@@ -6,9 +6,9 @@ itself: it is reported only near the part that makes it usable, that is a key
 near an access identifier, and an address near an identifier or a secret.  Near
 means within ``SCOPE`` code points.
 
-Texts are cut into cells of that width.  Each cell keeps the outermost places of
-its strong parts, so a weak candidate meets three rows at most, however many
-secrets a text holds.
+Texts are cut into cells of that width.  A strong part counts in every cell it
+touches, and each cell keeps the outermost places of its parts.  A weak candidate
+meets one row for each cell in its scope, however many secrets a text holds.
 
 Defined cases: null counts as the empty text, which has no secret; repeated rows
 get a row each; an empty table gives an empty result.  Extra columns are ignored.
@@ -63,12 +63,16 @@ def _exploded(parts: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
 
 def linked(parts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """(row_id, kind, start, end): the weak candidates with a complementary part in scope."""
-    cell = F.floor(F.col("start") / scope)
-    strong = _exploded(parts, BASE).groupBy("row_id", cell.alias("cell")).agg(
+
+    def cells(wider: int) -> Column:
+        """All cells from the part's start to its end, and so many code points around it."""
+        return F.explode(F.sequence(F.floor((F.col("start") - wider) / scope), F.floor((F.col("end") + wider) / scope)))
+
+    strong = _exploded(parts, BASE).withColumn("cell", cells(0)).groupBy("row_id", "cell").agg(
         *[f(F.when(who, F.col(c))).alias(f"{name}_{c}")
           for name, who in (("any", F.lit(True)), ("id", F.col("kind") == "access"))
           for f, c in ((F.min, "start"), (F.max, "end"))])
-    weak = _exploded(parts, WEAK).withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
+    weak = _exploded(parts, WEAK).withColumn("cell", cells(scope))
     met = weak.join(strong, ["row_id", "cell"])
     name = {"key": "id", "endpoint": "any"}
     near = [(F.col("kind") == k) & (F.col(f"{n}_start") <= F.col("end") + scope) & (F.col(f"{n}_end") >= F.col("start") - scope)
