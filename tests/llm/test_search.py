@@ -11,7 +11,7 @@ import pytest
 
 from unitflow.llm import decontamination, near_duplicates, repeated_text
 from unitflow.llm.components import components
-from unitflow.llm.fingerprints import distance, fingerprint, near
+from unitflow.llm.fingerprints import RADIUS, distance, fingerprint, near
 from unitflow.session import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -132,13 +132,39 @@ def test_repeated_passages_survive_insertions(spark):
         assert text in dict(rows)[r.first_doc_id]
 
 
+@pytest.mark.parametrize("radius", [0, 1, 3, 19, 40])
+def test_near_fingerprints_equal_all_pairs_at_any_radius(spark, radius):
+    draw = random.Random(radius)
+    bits = [draw.getrandbits(128) for _ in range(20)]
+    bits += [b ^ sum(1 << k for k in draw.sample(range(128), n)) for b in bits for n in (1, 2, radius, radius + 1, radius // 2)]
+    rows = spark.createDataFrame([(f"{b:032x}",) for b in bits], "fingerprint string")
+    want = {(a, b, (a ^ b).bit_count()) for a in bits for b in bits if (a ^ b).bit_count() <= radius}
+    found = near(rows, rows, radius).collect()
+    assert len(found) == len(want)
+    assert {(int(r.fingerprint, 16), int(r.near_fingerprint, 16), r.distance) for r in found} == want
+
+
+def test_edited_copies_are_near(spark):
+    draw = random.Random(11)
+    rows = []
+    for i in range(200):
+        text = [str(draw.randrange(10**6)) for _ in range(400)]
+        rows.append((i, " ".join(text)))
+        for at in (50, 150, 250, 350):  # 20 of 396 runs of five words change, which leaves a similarity of 0.9
+            text[at] = "changed"
+        rows.append((i, " ".join(text)))
+    prints = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", fingerprint("text").alias("fingerprint"))
+    pairs = near(prints, prints).filter("fingerprint < near_fingerprint").count()
+    assert 180 <= pairs <= 200
+
+
 def test_near_fingerprints_equal_all_pairs(spark, docs):
     rows = docs.select("doc_id", fingerprint("text").alias("fingerprint"))
     by_text = {}
     for t, f in docs.select("text", fingerprint("text")).collect():
         assert by_text.setdefault(t or "", f) == f and len(f) == 32
     bits = [int(f, 16) for f in {r.fingerprint for r in rows.collect()}]
-    want = {(a, b) for a in bits for b in bits if (a ^ b).bit_count() <= 3}
+    want = {(a, b) for a in bits for b in bits if (a ^ b).bit_count() <= RADIUS}
     assert {(int(r.fingerprint, 16), int(r.near_fingerprint, 16)) for r in near(rows, rows).collect()} == want
     pair = spark.createDataFrame([("f" * 32, "7" + "f" * 30 + "0")], "a string, b string")
     assert pair.select(distance(pair.a, pair.b)).first()[0] == 5

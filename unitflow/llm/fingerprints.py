@@ -1,13 +1,19 @@
 """SimHash fingerprints of whole texts, and a search for all near ones.
 
-A text's terms are its runs of three words; a term weighs as often as it occurs.
+A text's terms are its runs of five words; a term weighs as often as it occurs.
 Each term's 128-bit hash votes on every bit, for where it has a one and against
 where it has a zero.  The share of bits on which two fingerprints agree estimates
 the cosine between the texts' terms.
 
-Near fingerprints are found exactly: of ``radius + spare`` blocks, two
-fingerprints within ``radius`` bits of each other agree on some ``spare``
-blocks.  There is one table for each choice of blocks, keyed by their bits.
+Near means within the distance that stands for texts which share four fifths of
+their terms.  The distance is an estimate with a standard deviation of about four
+bits, so of the pairs that share just so many about half are within it, and of
+those that share nine tenths nearly all.
+
+Near fingerprints are found exactly: with one block of bits for every two of the
+radius, two fingerprints within it differ on at most one bit of some block.  There
+is one table for each block, keyed by its bits; a fingerprint is looked up by its
+own bits and by those with one of them flipped.
 
 Defined cases: null counts as the empty text, whose fingerprint is all zeros;
 shorter texts are one term; equal texts have equal fingerprints; repeated rows
@@ -16,7 +22,7 @@ count as often as they occur; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from itertools import combinations
+import math
 
 import numpy as np
 import pandas as pd
@@ -28,15 +34,24 @@ from pyspark.sql.types import StringType
 from unitflow.llm import words
 
 BITS = 128
-WORDS = 3
-RADIUS = 3
+WORDS = 5
+SIMILARITY = 0.8
 _BYTES = BITS // 8
+_HALF = 64
 #: For each byte, its eight bits as eight byte-wide counters of one 64-bit number.
 _LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
 #: So many ones fit a byte-wide counter.
 _RUN = 255
 
 
+def radius_of(similarity: float) -> int:
+    """On how many bits two texts of one length differ that share so much of all their terms (Jaccard)."""
+    return int(BITS / math.pi * math.acos(2 * similarity / (1 + similarity)))
+
+
+RADIUS = radius_of(SIMILARITY)
+
+
 def _sum_runs(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sums of consecutive rows from each start to the next; 0 where there are none."""
     out = np.zeros((len(starts) - 1, rows.shape[1]), np.int64)
@@ -86,25 +101,44 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(distance(a, b) * F.lit(np.pi / BITS)))
 
 
-def near(queries: DataFrame, all_rows: DataFrame, radius: int = RADIUS, spare: int = 1) -> DataFrame:
+def _blocks(radius: int) -> list[tuple[int, int, int]]:
+    """(half, shift, width) of so many blocks that one of them has at most one of ``radius`` differences."""
+    n = radius // 2 + 1
+    out = []
+    for half, count in enumerate((n - n // 2, n // 2)):
+        edges = [_HALF * k // max(count, 1) for k in range(count + 1)]
+        out += [(half, a, b - a) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return out
+
+
+def near(queries: DataFrame, all_rows: DataFrame, radius: int = RADIUS) -> DataFrame:
     """(fingerprint, near_fingerprint, distance, n): for each fingerprint of
     ``queries`` every one of ``all_rows`` within ``radius``, with its number of rows.
 
     Equal fingerprints are one entry on either side, so groups of copies do not
-    multiply.  A pair is given by the first table in which it meets.
+    multiply.
     """
-    blocks = radius + spare
-    digits = [BITS // 4 * k // blocks for k in range(blocks + 1)]
-    part = [F.substring("fingerprint", a + 1, b - a) for a, b in zip(digits[:-1], digits[1:], strict=True)]
-    tables = list(combinations(range(blocks), spare))
-    keys = F.array(*[F.concat(*[part[k] for k in t]) for t in tables])
-
-    def keyed(df: DataFrame) -> DataFrame:
-        return df.select("*", F.posexplode(keys).alias("table", "key"))
-
-    left = keyed(queries.select("fingerprint").distinct())
-    right = keyed(all_rows.groupBy("fingerprint").agg(F.count("*").alias("n"))).withColumnRenamed(
-        "fingerprint", "near_fingerprint")
-    met = left.join(right, ["table", "key"]).withColumn("distance", distance(F.col("fingerprint"), F.col("near_fingerprint")))
-    return met.filter(F.col("distance") <= radius).select(
-        "fingerprint", "near_fingerprint", "distance", "n").distinct()
+    blocks = _blocks(radius)
+
+    def keys(halves: list[Column]) -> list[Column]:
+        return [F.shiftrightunsigned(halves[h], shift).bitwiseAND(F.lit((1 << width) - 1 if width < _HALF else -1))
+                for h, shift, width in blocks]
+
+    def entry(table: int, key: Column) -> Column:
+        return F.struct(F.lit(table).alias("table"), key.alias("key"))
+
+    a, b = [F.col("a0"), F.col("a1")], [F.col("b0"), F.col("b1")]
+    left = queries.select("fingerprint").distinct().select(
+        "fingerprint", *[h.alias(f"a{k}") for k, h in enumerate(_halves(F.col("fingerprint")))])
+    left = left.select("*", F.explode(F.array(*[
+        entry(t, key.bitwiseXOR(F.lit(flip).cast("long")))
+        for t, (key, (_, _, width)) in enumerate(zip(keys(a), blocks, strict=True))
+        for flip in (0, *[1 << k if k < _HALF - 1 else -1 << k for k in range(width)])])).alias("at")).select(
+        "fingerprint", "a0", "a1", "at.*")
+    right = all_rows.groupBy("fingerprint").agg(F.count("*").alias("n")).withColumnRenamed("fingerprint", "near_fingerprint")
+    right = right.select("*", *[h.alias(f"b{k}") for k, h in enumerate(_halves(F.col("near_fingerprint")))])
+    right = right.select("*", F.explode(F.array(*[entry(t, key) for t, key in enumerate(keys(b))])).alias("at")).select(
+        "near_fingerprint", "n", "b0", "b1", "at.*")
+    apart = F.bit_count(a[0].bitwiseXOR(b[0])) + F.bit_count(a[1].bitwiseXOR(b[1]))
+    return left.join(right, ["table", "key"]).filter(apart <= radius).select(
+        "fingerprint", "near_fingerprint", apart.alias("distance"), "n").distinct()
