@@ -129,6 +129,22 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert cards.select(pseudonyms.permute_text(F.col("v"), "k")).distinct().count() == 3000
 
 
+def test_usual_forms_get_pseudonyms(spark):
+    card = "4111111111111111"  # this and all values below are made up for the test
+    values = ["(212) 555-0100", "212-555-0100", "212.555.0100", "+1 212 555 0100", "+44 20 7946 0958", "+442079460958", "020 7946 0958",
+              "(020) 7946 0958", "2001/02/28", "12/31/2001", "31/12/2001", "31.12.2001", "1/5/2001", "12/31/99", "January 5, 2001", "5 Jan 2001"]
+    among = ["4111 1111 1111 1111 123", f"12 {card}", f"99{card}", f"{card} {card[:4]}-1111-1111-1111", f"7 {card} 2001-02-28"]
+    kept = ["2001/02/30", "31/31/2001", "4111 1111 1111 1112", "1.2.3", "pages 120-135", "12345678901234567", "3/4 of 5", "0.12345678901"]
+    texts = [f"see {v}, then" for v in values + among + kept]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()
+    out = {texts[r.doc_id][4:-6]: (r.n_replaced, r.text[4:-6]) for r in rows}
+    assert {v: out[v][0] for v in out} == {v: 1 for v in values} | dict(zip(among, (1, 1, 1, 2, 2), strict=True)) | {v: 0 for v in kept}
+    assert all(card not in re.sub("[ -]", "", out[v][1]) for v in among)
+    assert out["2001/02/28"][1].replace("/", "-") == out["7 4111111111111111 2001-02-28"][1][-10:]
+    days = spark.range(36525).selectExpr("date_format(date_add(date'2000-01-01', cast(id as int)), 'MM/dd/yy') as v")
+    assert days.select(pseudonyms._date(F.col("v"), "k")).distinct().count() == 36525
+
+
 def _slow_segments(scores):
     """Maximal scoring segments by their definition: the best one, then those left and right of it."""
     best = max(((sum(scores[a:b]), -(b - a), -a, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=None)
