@@ -132,6 +132,15 @@ def test_repeated_passages_survive_insertions(spark):
         assert text in dict(rows)[r.first_doc_id]
 
 
+def test_repeated_rows_and_rows_without_id_are_told_apart(spark):
+    draw = random.Random(4)
+    a, b = ("".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=900)) for _ in range(2))
+    rows = [(1, a), (2, a), (2, a), (3, b), (3, b), (None, a), (None, b), (None, b)]
+    found = repeated_text.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.start, r.end, r.first_doc_id) for r in found) == {
+        (2, 0, 900, 1): 2, (3, 0, 900, 3): 1, (None, 0, 900, 1): 1, (None, 0, 900, 3): 2}
+
+
 @pytest.mark.parametrize("radius", [0, 1, 3, 19, 40])
 def test_near_fingerprints_equal_all_pairs_at_any_radius(spark, radius):
     draw = random.Random(radius)

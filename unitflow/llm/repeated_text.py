@@ -2,12 +2,12 @@
 
 A gear rolling hash over the last 32 bytes cuts a text wherever its top bits are
 zero, so an insertion moves the cuts near it and no others.  Chunks are compared
-by digest.  A passage is a run of neighbouring chunks that all occurred before:
+by a digest of their bytes and the window before them, so short ones do not meet by chance.  A passage is a run of neighbouring chunks that all occurred before:
 in a document of a lower id, or earlier in the same one.  Runs of fewer than
 ``least_bytes`` are common phrases and stay.
 
 Defined cases: null counts as the empty text, which has no chunks; of repeated
-rows the first keeps its text; a null id comes last; an empty table gives an
+rows the first keeps its text; a null id comes last, and rows without one are told apart; an empty table gives an
 empty result.  Texts are read and returned whole.
 """
 
@@ -51,8 +51,8 @@ def cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.union1d(at, starts[1:][np.diff(starts) > 0])
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, size, digest): the chunks of each text, in bytes."""
+def chunks(rows: DataFrame) -> DataFrame:
+    """(row_id, doc_id, start, size, digest): the chunks of each text, in bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,29 +65,31 @@ def chunks(docs: DataFrame) -> DataFrame:
                 ends = cuts(np.frombuffer(data, np.uint8), starts)
                 begins = np.concatenate([[0], ends[:-1]]).astype(np.int64) if len(ends) else ends
                 text = np.searchsorted(starts, begins, side="right") - 1
-                digest = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(begins.tolist(), ends.tolist(), strict=True)),
+                context = np.maximum(begins - WINDOW, starts[text])
+                digest = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(context.tolist(), ends.tolist(), strict=True)),
                                      np.uint64, len(ends)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(text)), pa.array((begins - starts[text]).astype(np.int32)),
+                    [part.column("row_id").take(pa.array(text)), part.column("doc_id").take(pa.array(text)), pa.array((begins - starts[text]).astype(np.int32)),
                      pa.array((ends - begins).astype(np.int32)), pa.array(digest)],
-                    names=["doc_id", "start", "size", "digest"])
+                    names=["row_id", "doc_id", "start", "size", "digest"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, start int, size int, digest long")
+    return rows.select("row_id", "doc_id", "text").mapInArrow(
+        run, "row_id long, doc_id long, start int, size int, digest long")
 
 
 def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES, scratch: Scratch | None = None) -> DataFrame:
-    """(doc_id, start, end, first_doc_id): each passage that occurred before, in
-    bytes, with the lowest document that its chunks were first seen in."""
+    """(row_id, doc_id, start, end, first_doc_id): each passage that occurred before, in
+    bytes, with the lowest document that its chunks were first seen in.  Repeated rows differ in ``row_id``."""
     scratch = scratch or Scratch(docs.sparkSession, "chunks")
-    found = scratch.write(chunks(docs), "chunks")
-    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "start")
+    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    found = scratch.write(chunks(rows), "chunks")
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_id", "start")
     first = found.groupBy("digest").agg(F.count("*").alias("n"), F.min(order).alias("first")).filter("n > 1").drop("n")
     again = found.join(first, "digest").filter(order > F.col("first"))
-    row = Window.partitionBy("doc_id").orderBy("start", "size")
+    row = Window.partitionBy("row_id").orderBy("start", "size")
     opens = F.when(F.col("start") == F.lag(F.col("start") + F.col("size")).over(row), 0).otherwise(1)
     runs = again.withColumn("opens", opens).withColumn("run", F.sum("opens").over(row))
-    return runs.groupBy("doc_id", "run").agg(
+    return runs.groupBy("row_id", "doc_id", "run").agg(
         F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"),
         F.min("first.doc_id").alias("first_doc_id")).filter(F.col("end") - F.col("start") >= least_bytes).drop("run")
 
@@ -95,6 +97,6 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES, scratch:
 def find_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ``documents`` that repeat passages of earlier ones: how many bytes, where, and from which documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return repeated_passages(docs).groupBy("doc_id").agg(
+    return repeated_passages(docs).groupBy("row_id", "doc_id").agg(
         F.sum(F.col("end") - F.col("start")).alias("repeated_bytes"),
-        F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("passages"))
+        F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("passages")).drop("row_id")
