@@ -132,6 +132,20 @@ def test_repeated_passages_survive_insertions(spark):
         assert text in dict(rows)[r.first_doc_id]
 
 
+def test_repeated_passages_reach_their_true_borders(spark):
+    draw = random.Random(8)
+
+    def letters(n):
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+
+    shared = [letters(250) for _ in range(300)]
+    rows = [(i, f"{letters(150)}<{t}>{letters(90)}") for i, t in enumerate(shared)]
+    rows += [(1000 + i, f"{letters(70)}[{t}]{letters(160)}") for i, t in enumerate(shared)]
+    found = repeated_text.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all((r.start, r.end, r.first_doc_id) == (71, 321, r.doc_id - 1000) for r in found)
+    assert len(found) >= 294  # a passage without two cuts has no chunk of its own
+
+
 def test_repeated_rows_and_rows_without_id_are_told_apart(spark):
     draw = random.Random(4)
     a, b = ("".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=900)) for _ in range(2))

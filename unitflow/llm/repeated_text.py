@@ -3,8 +3,9 @@
 A gear rolling hash over the last 32 bytes cuts a text wherever its top bits are
 zero, so an insertion moves the cuts near it and no others.  Chunks are compared
 by a digest of their bytes and the window before them, so short ones do not meet by chance.  A passage is a run of neighbouring chunks that all occurred before:
-in a document of a lower id, or earlier in the same one.  Runs of fewer than
-``least_bytes`` are common phrases and stay.
+in a document of a lower id, or earlier in the same one.  It is extended on both
+sides as far as its bytes equal those around its first occurrence.  Passages of
+fewer than ``least_bytes`` are then common phrases and stay.
 
 Defined cases: null counts as the empty text, which has no chunks; of repeated
 rows the first keeps its text; a null id comes last, and rows without one are told apart; an empty table gives an
@@ -13,14 +14,17 @@ empty result.  Texts are read and returned whole.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from unitflow.llm import words
 from unitflow.session import Scratch
@@ -28,8 +32,7 @@ from unitflow.session import Scratch
 #: A cut wherever so many top bits are zero: a chunk has about 32 + 2^5 bytes.
 CUT_BITS = 5
 WINDOW = 32
-#: A repeated passage of 50 short words keeps about 200 bytes between its outermost cuts;
-#: common single lines stay below this.
+#: Common single lines stay below this.
 LEAST_BYTES = 100
 _GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, dtype=np.uint32)
 
@@ -52,7 +55,8 @@ def cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def chunks(rows: DataFrame) -> DataFrame:
-    """(row_id, doc_id, start, size, digest): the chunks of each text, in bytes."""
+    """(row_id, doc_id, start, size, before, after, digest): the chunks of each
+    text, in bytes, with the sizes of their neighbours."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,30 +72,83 @@ def chunks(rows: DataFrame) -> DataFrame:
                 context = np.maximum(begins - WINDOW, starts[text])
                 digest = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(context.tolist(), ends.tolist(), strict=True)),
                                      np.uint64, len(ends)).view(np.int64)
+                size, same = (ends - begins).astype(np.int32), text[1:] == text[:-1]
+                before, after = np.zeros_like(size), np.zeros_like(size)
+                before[1:], after[:-1] = size[:-1] * same, size[1:] * same
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row_id").take(pa.array(text)), part.column("doc_id").take(pa.array(text)), pa.array((begins - starts[text]).astype(np.int32)),
-                     pa.array((ends - begins).astype(np.int32)), pa.array(digest)],
-                    names=["row_id", "doc_id", "start", "size", "digest"])
+                    [part.column("row_id").take(pa.array(text)), part.column("doc_id").take(pa.array(text)),
+                     pa.array((begins - starts[text]).astype(np.int32)), *map(pa.array, (size, before, after, digest))],
+                    names=["row_id", "doc_id", "start", "size", "before", "after", "digest"])
 
     return rows.select("row_id", "doc_id", "text").mapInArrow(
-        run, "row_id long, doc_id long, start int, size int, digest long")
+        run, "row_id long, doc_id long, start int, size int, before int, after int, digest long")
+
+
+@F.pandas_udf(IntegerType())
+def _shared(a: pd.Series, b: pd.Series, left: pd.Series) -> pd.Series:
+    """How many bytes two slices share, from their ends if they lie left of a passage, else from their beginnings."""
+    return pd.Series([len(os.path.commonprefix([x[::-1], y[::-1]] if back else [x, y]))
+                      for x, y, back in zip(map(bytes, a), map(bytes, b), left, strict=True)], dtype="int32")
+
+
+def extended(runs: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """The runs with ``start`` and ``end`` moved out as far as the bytes equal those around the first occurrence.
+
+    A run can grow by its neighbouring chunk and a window at most: with more equal
+    bytes, both texts would have the same cut there and the chunk would be in the run.
+    """
+    sides = F.array(*[F.struct(F.lit(side == "left").alias("left"), F.col(at).alias("at"), F.col(side).alias("first"))
+                      for side, at in (("left", "start"), ("right", "end"))])
+    borders = runs.select("row_id", "run", F.explode(sides).alias("b")).select(
+        "row_id", "run", "b.left", "b.at", "b.first.first_row", "b.first.first_at", "b.first.length")
+    asked = borders.select("row_id", "left", "at", "length").unionByName(
+        borders.select(F.col("first_row").alias("row_id"), "left", F.col("first_at").alias("at"), "length")).groupBy(
+        "row_id", "left", "at").agg(F.max("length").alias("length"))
+    places = asked.groupBy("row_id").agg(F.collect_list(F.struct("left", "at", "length")).alias("places"))
+    begin = F.when(F.col("left"), F.greatest(F.col("at") - F.col("length"), F.lit(0))).otherwise(F.col("at"))
+    size = F.when(F.col("left"), F.col("at") - begin).otherwise(F.col("length"))
+    slices = scratch.write(rows.join(places, "row_id").select("row_id", F.col("text").cast("binary").alias("data"), "places").select(
+        "row_id", "data", F.explode("places").alias("p")).select("row_id", "data", "p.*").select(
+        "row_id", "left", "at", F.substring("data", begin + 1, size).alias("bytes")), "slices")
+    other = slices.select(F.col("row_id").alias("first_row"), "left", F.col("at").alias("first_at"), F.col("bytes").alias("first_bytes"))
+    grown = borders.join(slices, ["row_id", "left", "at"]).join(other, ["first_row", "left", "first_at"]).select(
+        "row_id", "run", "left", _shared("bytes", "first_bytes", "left").alias("more")).groupBy("row_id", "run").agg(
+        F.sum(F.when(F.col("left"), F.col("more"))).cast("int").alias("more_left"),
+        F.sum(F.when(~F.col("left"), F.col("more"))).cast("int").alias("more_right"))
+    return runs.join(grown, ["row_id", "run"]).withColumn("start", F.col("start") - F.col("more_left")).withColumn(
+        "end", F.col("end") + F.col("more_right"))
 
 
 def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES, scratch: Scratch | None = None) -> DataFrame:
     """(row_id, doc_id, start, end, first_doc_id): each passage that occurred before, in
     bytes, with the lowest document that its chunks were first seen in.  Repeated rows differ in ``row_id``."""
     scratch = scratch or Scratch(docs.sparkSession, "chunks")
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = scratch.write(docs.select(
+        F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), "text"), "texts")
     found = scratch.write(chunks(rows), "chunks")
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_id", "start")
     first = found.groupBy("digest").agg(F.count("*").alias("n"), F.min(order).alias("first")).filter("n > 1").drop("n")
     again = found.join(first, "digest").filter(order > F.col("first"))
-    row = Window.partitionBy("row_id").orderBy("start", "size")
+    row = Window.partitionBy("row_id").orderBy("start")
     opens = F.when(F.col("start") == F.lag(F.col("start") + F.col("size")).over(row), 0).otherwise(1)
     runs = again.withColumn("opens", opens).withColumn("run", F.sum("opens").over(row))
-    return runs.groupBy("row_id", "doc_id", "run").agg(
+
+    def border(at: Column, neighbour: str) -> Column:
+        return F.struct(F.col("first.row_id").alias("first_row"), at.alias("first_at"), (F.col(neighbour) + WINDOW).alias("length"))
+
+    runs = scratch.write(runs.groupBy("row_id", "doc_id", "run").agg(
         F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("end"),
-        F.min("first.doc_id").alias("first_doc_id")).filter(F.col("end") - F.col("start") >= least_bytes).drop("run")
+        F.min("first.doc_id").alias("first_doc_id"),
+        F.min_by(border(F.col("first.start"), "before"), "start").alias("left"),
+        F.max_by(border(F.col("first.start") + F.col("size"), "after"), "start").alias("right")), "runs")
+    # Extended runs can meet; those that do are one passage.
+    before = row.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.when(F.col("start") <= F.max("end").over(before), 0).otherwise(1)
+    passages = extended(runs, rows, scratch).withColumn("apart", apart).withColumn(
+        "passage", F.sum("apart").over(row.rowsBetween(Window.unboundedPreceding, 0)))
+    return passages.groupBy("row_id", "doc_id", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id")).filter(
+        F.col("end") - F.col("start") >= least_bytes).drop("passage")
 
 
 def find_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
