@@ -179,3 +179,29 @@ def test_toxicity_without_labels_or_text(spark, docs):
     scored = toxicity.score(docs, model)
     assert scored.columns == [*docs.columns, "score"]
     assert scored.count() == docs.count() and scored.filter("score <> 0").count() == 0
+
+
+def test_long_texts_with_many_matches_and_long_addresses(spark):
+    import time
+
+    token = "0123456789abcdef" * 2  # made up for the test
+    texts = [f"{token} " * n for n in (100, 5000, 40_000)] + ["a@b" + ".c" * 300_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    began = time.time()
+    found = {r.doc_id: r for r in secrets.find_secrets(rows.filter("doc_id < 3")).collect()}
+    for i, n in enumerate((100, 5000, 40_000)):
+        assert found[i].base == ",".join(f"{secrets.BASE[2]}:{33 * k}:{33 * k + 32}" for k in range(n))
+    assert pseudonyms.pseudonymise(rows.filter("doc_id = 3"), "k").first().n_replaced == 1
+    assert time.time() - began < 60
+
+
+def test_segments_take_time_in_proportion():
+    import time
+
+    def seconds(n):
+        began = time.process_time()
+        toxicity.segments(np.arange(0, 400 * n, 400), np.full(n, 1.0))
+        return time.process_time() - began
+
+    seconds(1000)
+    assert seconds(80_000) < 2

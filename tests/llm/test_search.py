@@ -111,6 +111,13 @@ def test_contamination_equals_all_windows(spark, docs):
     assert clean.count() == sum(n for k, n in want.items() if not k[2])
 
 
+def test_words_are_equal_wherever_they_stand(spark):
+    text = "ΟΔΟΣ.Α one two three four five six seven eight"  # the last letter of ΟΔΟΣ has two lower-case forms
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, text.replace(".", " "))], "item_id long, text string")
+    assert decontamination.contamination(docs, items).first().n_hit == 10
+
+
 def test_close_terms(spark):
     index = spark.createDataFrame([(1, 1, 0, 7), (1, 1, 9, 8), (2, 2, 0, 7), (2, 2, 3, 8), (2, 2, 4, 8), (3, 3, 5, 8), (3, 3, 3, 7)],
                                   "doc_key long, doc_id long, place int, term_id long")

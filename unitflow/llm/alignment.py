@@ -27,7 +27,6 @@ import functools
 import hashlib
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +39,11 @@ from unitflow.session import Scratch
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Distinct units that a task remembers before it starts anew.
-MOST_UNITS = 3_000_000
+MOST_UNITS = 1_000_000
 #: Units that are encoded in one call.
 RUN = 100
+#: Documents whose links are looked up together.
+ROWS = 500
 
 #: Last bytes of characters that count as white space beyond ASCII, and the bytes before those.
 _WIDE_SPACE = np.isin(np.arange(256), [0x85, 0xA0, *range(0x80, 0x8B), 0xA8, 0xA9, 0xAF, 0x9F])
@@ -81,26 +82,29 @@ def unit_starts(starts: np.ndarray, data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-@dataclass
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    """The array, or one twice as long where ``size`` does not fit: few large moves leave few gaps in memory."""
+    return values if size <= len(values) else np.concatenate([values, np.zeros(max(size, 2 * len(values)) - len(values), values.dtype)])
+
+
 class Side:
     """Ids of one tokenizer for the units seen so far, with each id's bytes."""
 
-    tokens: list[bytes]
-    ids: np.ndarray
-    starts: np.ndarray
-
-    def __post_init__(self):
-        self.lengths = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
+    def __init__(self, tokens: list[bytes]):
+        self.tokens, self.lengths = tokens, np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.ids, self.starts, self.count = np.zeros(1 << 20, np.int32), np.zeros(1 << 18, np.int64), 0
 
     def gives(self, ids: list[int], unit: bytes) -> bool:
         return b"".join(map(self.tokens.__getitem__, ids)) == unit
 
     def add(self, new: list[list[int]]) -> None:
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in new for i in ids), np.int32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))])
-
-    def clear(self) -> None:
-        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        flat = np.fromiter((i for ids in new for i in ids), np.int32)
+        ends = self.starts[self.count] + np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
+        self.ids = _with_room(self.ids, int(ends[-1]))
+        self.ids[self.starts[self.count]:ends[-1]] = flat
+        self.starts = _with_room(self.starts, self.count + len(new) + 1)
+        self.starts[self.count + 1:self.count + len(new) + 1] = ends
+        self.count += len(new)
 
     def gather(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the given units in a row, and where each unit's begin."""
@@ -126,14 +130,14 @@ class PairEncoder:
         pieces = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                   for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.most_units = most_units
-        self.sides = [Side(t, np.zeros(0, np.int32), np.zeros(1, np.int64)) for t in (tokens, pieces)]
+        self.sides = [Side(tokens), Side(pieces)]
         self._reset()
 
     def _reset(self) -> None:
         self.keys, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.broken = np.zeros(0, bool)
         for side in self.sides:
-            side.clear()
+            side.count = 0
 
     def _byte_ids(self, units: list[str]) -> list[list[int]]:
         """A's ids of each unit: of many units in a row, cut where each unit's bytes end."""
@@ -260,7 +264,7 @@ def with_counts(aligned_docs: DataFrame, counts: DataFrame) -> DataFrame:
     best = n == most[own]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)):
             lists = batch.column("links")
             at = np.searchsorted(link, lists.flatten().to_numpy())
             edges = lists.offsets.to_numpy() - lists.offsets[0].as_py()

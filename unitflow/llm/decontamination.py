@@ -31,14 +31,13 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 END = ""
 
 
-def split_words(text: Column, exact: bool = True) -> Column:
+def split_words(text: Column) -> Column:
     """Runs of letters, digits and non-ASCII characters, with A-Z lower-cased.
 
-    Without ``exact`` other letters are lower-cased too: a faster fold that
-    leaves every word in its place and lets no equal words differ.
+    Other letters stay: lower-casing some of them depends on what follows, so a
+    word could differ between a text and a phrase.
     """
-    folded = F.translate(text, _UPPER, _LOWER) if exact else F.lower(text)
-    return F.array_remove(F.split(F.coalesce(folded, F.lit("")), _BETWEEN), "")
+    return F.array_remove(F.split(F.coalesce(F.translate(text, _UPPER, _LOWER), F.lit("")), _BETWEEN), "")
 
 
 def row_key() -> Column:
@@ -56,7 +55,7 @@ def phrases(benchmark: DataFrame, length: int = PHRASE) -> DataFrame:
 
 def build_index(docs: DataFrame, terms: DataFrame, scratch: Scratch) -> DataFrame:
     """Postings (doc_key, doc_id, place, term_id) of the words in ``terms`` (term, term_id), written as a table."""
-    marked = F.concat(split_words(F.col("text"), exact=False), F.array(F.lit(END)))
+    marked = F.concat(split_words(F.col("text")), F.array(F.lit(END)))
     split = docs.select("doc_id", row_key().alias("doc_key"), marked.alias("terms"))
     postings = split.select("doc_id", "doc_key", F.posexplode_outer("terms").alias("place", "term"))
     return scratch.write(postings.join(terms, "term").select("doc_key", "doc_id", "place", "term_id"), "postings")
@@ -64,7 +63,7 @@ def build_index(docs: DataFrame, terms: DataFrame, scratch: Scratch) -> DataFram
 
 def _terms(found: DataFrame, scratch: Scratch) -> DataFrame:
     """The distinct words of all phrases, numbered by hash; the end mark is 0."""
-    words = found.select(F.explode("phrase").alias("term")).select(F.lower("term").alias("term")).distinct()
+    words = found.select(F.explode("phrase").alias("term")).distinct()
     mark = words.sparkSession.range(1).select(F.lit(END).alias("term"), F.lit(0).cast("long").alias("term_id"))
     return scratch.write(words.select("term", F.xxhash64("term").alias("term_id")).unionByName(mark), "terms")
 
@@ -75,7 +74,7 @@ def rarest_terms(index: DataFrame, found: DataFrame, rarest: int = RAREST) -> Da
     uses = index.groupBy("term_id").agg(F.count("*").alias("uses"))
     each = found.select(F.xxhash64("phrase").alias("phrase_id"), F.size("phrase").alias("length"), "phrase").distinct()
     each = each.select("phrase_id", "length", F.posexplode("phrase").alias("offset", "term")).withColumn(
-        "term_id", F.xxhash64(F.lower("term"))).join(uses, "term_id")
+        "term_id", F.xxhash64("term")).join(uses, "term_id")
     whole = Window.partitionBy("phrase_id", "length")
     ranked = each.withColumn("known", F.count("*").over(whole)).filter("known = length").withColumn(
         "rank", F.row_number().over(whole.orderBy("uses", "offset")) - 1).filter(F.col("rank") < rarest)
@@ -147,7 +146,7 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = PH
     """The documents without any benchmark phrase."""
     hit = contamination(docs, benchmark, length).filter("n_hit > 0").select("doc_key").distinct()
     hit = Scratch(docs.sparkSession, "hits").write(hit, "keys")
-    return docs.withColumn("_key", row_key()).join(hit, F.col("_key") == F.col("doc_key"), "left_anti").drop("_key")
+    return docs.select(F.struct("*").alias("row"), row_key().alias("doc_key")).join(hit, "doc_key", "left_anti").select("row.*")
 
 
 def find_contaminated(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,36 @@ def pieces(text: Column, pattern: str) -> tuple[Column, Column]:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _ends(sizes: Column, before: Column) -> Column:
+    """Running sums of a short list of numbers, from ``before`` on."""
+    start = F.struct(before.alias("at"), F.array().cast("array<int>").alias("ends"))
+    return F.aggregate(sizes, start, lambda done, n: F.struct(
+        (done["at"] + n).alias("at"), F.concat(done["ends"], F.array(done["at"] + n)).alias("ends")), lambda done: done["ends"])
+
+
+def running_sums(sizes: Column, piece: int = 128) -> Column:
+    """Running sums of a list of numbers, which should be a stored value.
+
+    Adding to a list copies it, so sums are built for pieces of the list, each
+    starting from the sum of the pieces before it.
+    """
+    starts = F.sequence(F.lit(0), F.floor((F.size(sizes) - 1) / piece).cast("int"))
+
+    def part(k: Column) -> Column:
+        return F.slice(sizes, k * piece + 1, piece)
+
+    totals = _ends(F.transform(starts, lambda k: F.aggregate(part(k), F.lit(0), lambda a, n: a + n)), F.lit(0))
+    befores = given(totals, lambda t: F.arrays_zip(starts.alias("k"), F.concat(
+        F.array(F.lit(0)), F.slice(t, 1, F.size(t) - 1)).alias("before")))
+    return F.when(F.size(sizes) > 0, F.flatten(F.transform(befores, lambda p: _ends(part(p["k"]), p["before"])))).otherwise(
+        F.array().cast("array<int>"))
+
+
 def spans(text: Column, pattern: str, group: int = 0, least: int = 0, guard: Column | None = None) -> Column:
     """Leftmost matches that do not overlap, as (start, end, value) in code points.
 
@@ -22,14 +54,12 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 0, guard: Col
     hits, around = pieces(text, pattern)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     rows = F.arrays_zip(F.slice(around, 1, F.size(hits)).alias("gap"), hits.alias("hit"), values.alias("value"))
-    empty = F.array().cast(SPAN)
 
-    def step(done: Column, row: Column) -> Column:
-        start = done["at"] + F.length(row["gap"])
-        end = start + F.length(row["hit"])
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(
-            F.struct(start.alias("start"), end.alias("end"), row["value"].alias("value")))).alias("found"))
+    def placed(rows: Column) -> Column:
+        sizes = F.transform(rows, lambda r: F.length(r["gap"]) + F.length(r["hit"]))
+        return F.zip_with(rows, given(sizes, lambda s: running_sums(s)), lambda r, end: F.struct(
+            (end - F.length(r["hit"])).alias("start"), end.alias("end"), r["value"].alias("value")))
 
-    found = F.aggregate(rows, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda done: done["found"])
+    found = given(rows, placed)
     found = F.filter(found, lambda s: F.length(s["value"]) >= least) if least else found
-    return F.when(text.rlike(pattern) if guard is None else guard & text.rlike(pattern), found).otherwise(empty)
+    return F.when(text.rlike(pattern) if guard is None else guard & text.rlike(pattern), found).otherwise(F.array().cast(SPAN))

@@ -208,13 +208,13 @@ def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "kept")
     rows = scratch.write(groups(docs, n, percent).filter("size > 0").select("key", "row", "group_id"), "groups")
     kept = rows.groupBy("group_id").agg(F.min(F.struct("key", "row")).alias("kept"))
-    other = rows.join(kept, "group_id").filter(F.struct("key", "row") != F.col("kept")).select(F.col("row").alias("_row"))
-    again = rows.groupBy(F.col("row").alias("_row")).count().filter("count > 1").select("_row")
+    other = rows.join(kept, "group_id").filter(F.struct("key", "row") != F.col("kept")).select("row")
+    again = rows.groupBy("row").count().filter("count > 1").select("row")
     other = scratch.write(other.union(again).distinct(), "other")
-    first = scratch.write(again.join(kept.select("kept.row"), F.col("_row") == F.col("row")).select("_row"), "again")
-    keyed = docs.withColumn("_row", row_key())
-    return keyed.join(other, "_row", "left_anti").unionByName(
-        keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
+    first = scratch.write(again.join(kept.select("kept.row"), "row"), "again")
+    keyed = docs.select(F.struct("*").alias("document"), row_key().alias("row"))
+    return keyed.join(other, "row", "left_anti").unionByName(
+        keyed.join(first, "row", "left_semi").dropDuplicates(["row"])).select("document.*")
 
 
 def group_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,13 +25,15 @@ empty result.  Extra columns pass through ``pseudonymise`` untouched.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unitflow.llm.matches import pieces
 
 ROUNDS = 6
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 PHONE = "|".join((
     r"(?<![0-9+])\+?[0-9]{1,3}[ .-]?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])",
     r"(?:(?<![0-9+])\+?1[ .-]?)?(?:\([2-9][0-9]{2}\)[ .-]?|(?<![0-9])[2-9][0-9]{2}[ .-])[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
@@ -220,7 +222,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
             F.col("text"))).drop("_found")
 
 
-def pseudonymise_documents(spark: SparkSession, sf_dir: str, key: str = "documents") -> DataFrame:
-    """The ``documents`` that hold personal values, with pseudonyms in their place."""
+def pseudonymise_documents(spark: SparkSession, sf_dir: str, key: str | None = None) -> DataFrame:
+    """The ``documents`` that hold personal values, with pseudonyms in their place.
+
+    Whoever knows the key can undo the pseudonyms.  It is taken from the session's
+    ``spark.unitflow.pseudonym.key``; without that a new one is drawn and
+    forgotten, so values stay linked within this result only.
+    """
+    key = key or spark.conf.get("spark.unitflow.pseudonym.key", None) or secrets.token_hex(32)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return pseudonymise(docs, key).filter("n_replaced > 0").select("doc_id", "n_replaced", "text")

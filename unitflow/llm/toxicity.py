@@ -9,13 +9,13 @@ follows an extreme-value law whose mean grows with log n.  Its location and
 scale are fitted on clean texts, which makes passages of short and long texts
 comparable, and a logistic step turns the standardised excess into a probability.
 
-The model is fitted on a bounded sample of labelled rows (``most_labelled``) and
-keeps the ``most_forms`` heaviest word forms.  Every text is scanned whole.
+The model is fitted on a bounded sample of labelled rows (``most_labelled``), which
+also bounds its word forms.  Every text is scanned whole.
 
 Defined cases: a null or empty text has no passage and the lowest score; labels
 of unknown documents are ignored; without both labels every text scores 0;
 repeated rows are scored alike.  Extra columns of the input pass through
-``score`` untouched.
+``score`` untouched, but for one named ``score``, which is replaced.
 """
 
 from __future__ import annotations
@@ -34,7 +34,6 @@ from unitflow.llm import words
 #: Lengths of the word beginnings that are weighed beside whole words.
 BEGINNINGS = (6, 4)
 MOST_LABELLED = 40_000
-MOST_FORMS = 20_000
 #: Texts of either label that each form is taken to be in before any is read.
 PRIOR = 0.5
 #: Standard errors taken off the log-odds, so that rare forms weigh little.
@@ -42,6 +41,8 @@ CAUTION = 2.5
 #: Added for each word without weight, so that segments end where toxic words thin out.
 DRIFT = -0.02
 EULER = 0.5772156649
+#: Bytes of text that are scanned together.
+SLICE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -76,26 +77,26 @@ def segments(at: np.ndarray, gain: np.ndarray, drift: float = DRIFT) -> list[tup
     ``at`` and ``gain`` are the places and weights of the words above zero; each
     word between them adds ``drift``.  A segment is kept with the sum before it
     and after it.  A new one joins back to the last segment that starts lower,
-    if that one also ends lower; all segments between are swallowed.
+    if that one also ends lower; all segments between are swallowed.  Each segment
+    links to the last one that starts lower, so none is passed twice.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, before = 0.0, 0
     for place, weight in zip(at.tolist(), gain.tolist(), strict=True):
         total += drift * (place - before)
         before = place + 1
         first, low, total = place, total, total + weight
+        lower = len(found) - 1
         while True:
-            k = len(found) - 1
-            skipped = []
-            while k >= 0 and found[k][2] >= low:
-                skipped.append(k)
-                k -= 1
-            if k < 0 or found[k][3] >= total:
+            while lower >= 0 and found[lower][2] >= low:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            first, low = found[k][0], found[k][2]
-            del found[k:]
-        found.append((first, place, low, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+            (first, _, low, _, back), kept = found[lower], lower
+            del found[kept:]
+            lower = back
+        found.append((first, place, low, total, lower))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def _scan(texts: pa.Array, weights: dict[str, float]) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
@@ -119,7 +120,7 @@ def passages(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", SLICE):
                 found = list(_scan(part.column("text"), weights))
                 yield pa.RecordBatch.from_arrays(
                     [*[part.column(f.name) for f in kept], pa.array([n for n, _ in found], pa.int64()),
@@ -135,7 +136,7 @@ def form_counts(labelled: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", SLICE):
                 starts, codes, distinct = _words(part.column("text"))
                 label = part.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
                 text = np.repeat(np.arange(len(label)), np.diff(starts))
@@ -153,16 +154,15 @@ def form_counts(labelled: DataFrame) -> DataFrame:
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def form_weights(labelled: DataFrame, most: int = MOST_FORMS) -> dict[str, float]:
-    """Cautious log-odds of the forms that lean to toxic texts, heaviest first."""
+def form_weights(labelled: DataFrame) -> dict[str, float]:
+    """Cautious log-odds of the forms that lean to toxic texts."""
     texts = {bool(r["toxic"]): r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(texts) < 2:
         return {}
     toxic, clean = F.col("toxic") + PRIOR, F.col("clean") + PRIOR
     odds = F.log(toxic / (texts[True] + PRIOR)) - F.log(clean / (texts[False] + PRIOR))
     weight = odds - CAUTION * F.sqrt(1 / toxic + 1 / clean)
-    rows = form_counts(labelled).select("form", weight.alias("weight")).filter("weight > 0.5").orderBy(
-        F.desc("weight"), "form").limit(most).collect()
+    rows = form_counts(labelled).select("form", weight.alias("weight")).filter("weight > 0.5").collect()
     return {r["form"]: float(r["weight"]) for r in rows}
 
 
@@ -204,19 +204,24 @@ def _cut(points: list[tuple[float, bool, int]]) -> float:
     return float(at)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``score``, the probability that the text is toxic, to the columns of ``docs``."""
-    columns = docs.schema
+def probability(text: Column, model: Model) -> Column:
+    """The probability that a text is toxic.  Only the texts go to Python, and only numbers come back."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words.slices(batch, "text"):
-                found = [(n, max((s for _, _, s in x), default=0.0)) for n, x in _scan(part.column("text"), model.weights)]
-                n, best = np.array(found).T
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model.probability(best, n))],
-                                                 names=[*columns.names, "score"])
+    @F.arrow_udf("double")
+    def run(texts: pa.Array) -> pa.Array:
+        out = [np.zeros(0)]
+        for part in words.slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text", SLICE):
+            found = [(n, max((s for _, _, s in x), default=0.0)) for n, x in _scan(part.column("text"), model.weights)]
+            n, best = np.array(found).T
+            out.append(model.probability(best, n))
+        return pa.array(np.concatenate(out))
 
-    return docs.mapInArrow(run, ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in columns], "score double"]))
+    return run(text)
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """Add ``score``, the probability that the text is toxic, to the columns of ``docs``."""
+    return docs.withColumn("score", probability(F.col("text"), model))
 
 
 def held_out(doc_id: Column) -> Column:
