@@ -23,7 +23,6 @@ table gives an empty result.  Extra columns are ignored.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 from collections.abc import Iterator
@@ -39,7 +38,7 @@ from unitflow.session import Scratch
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Distinct units that a task remembers before it starts anew.
-MOST_UNITS = 1_000_000
+MOST_UNITS = 400_000
 #: Units that are encoded in one call.
 RUN = 100
 #: Documents whose links are looked up together.
@@ -202,10 +201,9 @@ def _group_texts(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.nd
     return np.frombuffer(offsets, np.int64)[1:len(ids) + 1][ends], memoryview(data or b"")
 
 
-@functools.lru_cache(maxsize=1)
 def encoder(byte_file: str, piece_file: str) -> PairEncoder:
     """One pair of tokenizers per Python worker, so its tasks share the units seen."""
-    return PairEncoder(byte_file, piece_file)
+    return words.kept(("units", byte_file, piece_file), lambda: PairEncoder(byte_file, piece_file))
 
 
 def aligned(texts: pa.Array, pair: PairEncoder) -> dict[str, pa.Array]:
@@ -264,6 +262,7 @@ def with_counts(aligned_docs: DataFrame, counts: DataFrame) -> DataFrame:
     best = n == most[own]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words.forget()
         for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)):
             lists = batch.column("links")
             at = np.searchsorted(link, lists.flatten().to_numpy())

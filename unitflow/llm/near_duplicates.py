@@ -41,6 +41,7 @@ PARITIES = 4
 
 def _sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """Each text's distinct n-gram hashes, ascending."""
+    words.forget()
     starts, flat = words.split(words.folded(texts))
     starts, found = words.shingles(starts, words.hashes(flat), n)
     for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):

@@ -12,7 +12,6 @@ empty table.  Extra columns of the input are not written.
 
 from __future__ import annotations
 
-import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -117,10 +116,9 @@ class WordEncoder:
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(out, pa.int32()))
 
 
-@functools.lru_cache(maxsize=1)
 def encoder(path: str, end_id: int) -> WordEncoder:
     """One encoder per Python worker, so its tasks share the words seen."""
-    return WordEncoder(path, end_id)
+    return words.kept(("words", path, end_id), lambda: WordEncoder(path, end_id))
 
 
 def encode(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:

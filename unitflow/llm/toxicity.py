@@ -100,6 +100,7 @@ def segments(at: np.ndarray, gain: np.ndarray, drift: float = DRIFT) -> list[tup
 
 
 def _scan(texts: pa.Array, weights: dict[str, float]) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
+    words.forget()
     starts, codes, distinct = _words(texts)
     own = np.fromiter((max(weights.get(f, 0.0) for f in forms(w)) for w in distinct), float, len(distinct))
     gains = own[codes] if len(codes) else np.zeros(0)
@@ -137,6 +138,7 @@ def form_counts(labelled: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch, "text", SLICE):
+                words.forget()
                 starts, codes, distinct = _words(part.column("text"))
                 label = part.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
                 text = np.repeat(np.arange(len(label)), np.diff(starts))

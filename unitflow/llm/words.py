@@ -8,12 +8,15 @@ Arrow kernel, and word hashes come from running sums over the same buffer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: What this Python worker keeps from task to task: one thing at most.
+_KEPT: dict[Hashable, Any] = {}
 _ASCII = np.arange(256, dtype=np.uint8)
 #: A-Z become a-z; every other byte stays.
 LOWER = np.where((_ASCII >= 65) & (_ASCII <= 90), _ASCII + 32, _ASCII).astype(np.uint8)
@@ -23,6 +26,19 @@ ALNUM = np.where(
 ).astype(np.uint8)
 
 
+def kept(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` gave for this key in an earlier task of the same worker, or now."""
+    if key not in _KEPT:
+        forget()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
+def forget() -> None:
+    """Free what an earlier operator kept, as workers live on when it is done."""
+    _KEPT.clear()
+
+
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each slice holds about ``most_bytes`` of text (one row at least)."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
