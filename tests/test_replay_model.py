@@ -45,3 +45,19 @@ def test_single_kind_replays_equal_the_model(spark, data_dir, kind):
     assert {x.seq: (x.kind, x.status, x.reference_no) for x in r.status.collect()} == m["status"]
     moves = {(x.seq, x.serial): (x.kind, x.from_id, x.to_id, x.amount) for x in r.movements.collect()}
     assert moves == {(x["seq"], x["serial"]): (x["kind"], x["from_id"], x["to_id"], x["amount"]) for x in m["moves"]}
+
+
+def test_quantities_match_no_unit(spark, data_dir):
+    from unitflow.plans import reports
+
+    r = replay_tables(spark, f"{data_dir}/sf0.001")
+
+    def match():
+        raise AssertionError("units were matched")
+
+    r.match = match
+    assert r.stock_balance().count() > 0
+    assert reports.rejection_summary(r).count() > 0
+    assert reports.stockout_report(r).count() > 0
+    with pytest.raises(AssertionError):
+        r.movements.count()

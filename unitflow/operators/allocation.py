@@ -8,11 +8,12 @@ in ``seq`` order.  Units only move from a parent to a child, so a node's
 inflow is settled once its parent's level is; levels are processed from the
 roots down.
 
-Per level the work splits in two:
+The work splits in two phases, and the second is skipped where only quantities
+are asked for:
 
 * **Admission** (command level): events are hash-partitioned by
   (product, node), sorted within partitions and folded by a small
-  Arrow-batched Python pass that keeps O(1) state per key and streams the
+  Arrow-batched Python pass that keeps a few counters per node and streams the
   partition, never holding a whole group.  It yields each request's status
   and where its units start in the node's first-in, first-out order.
 * **Matching** (unit level): units at a node are ranked first in, first out
@@ -20,22 +21,25 @@ Per level the work splits in two:
   (product, node, rank) moves the k-th unit into the k-th slot.  Hot keys
   spread over tasks because the rank is part of the join key.
 
+A key with very many commands is cut into pieces of ``seq`` (``admit_in_pieces``).
+Most pieces have more stock than they need, and those are accepted whole by
+running sums in any number of tasks; only the others are folded row by row.
+
 Nodes on a supplier loop exchange units in both directions, so a loop is one
-allocation group; its few units are simulated unit by unit per group.
+group of the fold, with counters for each of its nodes.  Its units are matched in
+rounds: what one round moves within the loop can move on in the next.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from decimal import ROUND_HALF_UP, Decimal
-
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from unitflow.functions.columns import MARKUP_RATE, markup
+from unitflow.functions.columns import markup
+from unitflow.session import Scratch
 
-OPEN, INFLOW, TRANSFER, SALE = 0, 1, 2, 3
+OPEN, INFLOW, TRANSFER, SALE, WHOLE = 0, 1, 2, 3, 4
 
 OK = "ok"
 INVALID = "invalid_parameters"
@@ -45,163 +49,137 @@ EVENT_SCHEMA = (
     "product_id bigint, grp bigint, seq bigint, etype int, node bigint, dest bigint, "
     "dest_in_grp boolean, qty bigint, open_cnt bigint"
 )
-FOLD_SCHEMA = EVENT_SCHEMA + ", status string, start bigint"
+FOLD_SCHEMA = EVENT_SCHEMA + ", status string, start bigint, arrive bigint"
 
-SIM_SCHEMA = (
-    "row string, product_id bigint, seq bigint, etype int, node bigint, dest bigint, "
-    "dest_in_grp boolean, qty bigint, status string, serial string, unit_no bigint, "
-    "from_id bigint, to_id bigint, amount decimal(18,2), ordinal bigint"
-)
+EVENT_COLS = [c.split()[0] for c in EVENT_SCHEMA.split(", ")]
+FOLD_COLS = [c.split()[0] for c in FOLD_SCHEMA.split(", ")]
 
-EVENT_COLS = ["product_id", "grp", "seq", "etype", "node", "dest", "dest_in_grp", "qty", "open_cnt"]
+#: Commands of one (product, node) that one task folds before they are cut into pieces.
+PIECE = 50_000
 
 
-def _admit(batches):
-    """Fold sorted events of single-node groups; one state per (product, node)."""
-    key = None
-    balance = arrived = departed = 0
-    held = False
+def _fold(batches):
+    """Decide sorted events.  Each node of a group has counters of the units that
+    arrived (opening ones included) and departed, and whether it ever held any."""
+    key, nodes = None, {}
     for pdf in batches:
-        statuses: list = []
-        starts: list = []
-        cols = [pdf[c].tolist() for c in ("product_id", "grp", "etype", "qty", "open_cnt")]
-        for product, grp, etype, qty, open_cnt in zip(*cols):
+        statuses, starts, arrives = [], [], []
+        cols = [pdf[c].tolist() for c in ("product_id", "grp", "node", "etype", "qty", "open_cnt", "dest", "dest_in_grp")]
+        for product, grp, node, etype, qty, open_cnt, dest, inner in zip(*cols):
             if (product, grp) != key:
-                key = (product, grp)
-                balance = arrived = departed = 0
-                held = False
+                key, nodes = (product, grp), {}
+            here = nodes.setdefault(node, [0, 0, False])
+            status = start = arrive = None
             if etype == OPEN:
-                balance = int(open_cnt)
-                held = True
-                statuses.append(None)
-                starts.append(None)
+                here[0] += int(open_cnt)
+                here[2] = True
             elif etype == INFLOW:
                 # Arriving units rank after the node's opening units and
                 # after every earlier arrival.
-                starts.append(balance + departed)
-                arrived += qty
-                balance += qty
-                held = True
-                statuses.append(None)
-            elif etype == TRANSFER and not held:
-                statuses.append(INVALID)
-                starts.append(None)
-            elif balance < qty:
-                statuses.append(SHORT)
-                starts.append(None)
+                start = here[0]
+                here[0] += qty
+                here[2] = True
+            elif etype == WHOLE:
+                start, arrive = here[1], here[0]
+                here[0] += int(open_cnt)
+                here[1] += qty
+                here[2] = True
+            elif etype == TRANSFER and not here[2]:
+                status = INVALID
+            elif here[0] - here[1] < qty:
+                status = SHORT
             else:
-                statuses.append(OK)
-                starts.append(departed)
-                departed += qty
-                balance -= qty
+                status, start = OK, here[1]
+                here[1] += qty
+                if inner:
+                    there = nodes.setdefault(int(dest), [0, 0, False])
+                    arrive = there[0]
+                    there[0] += qty
+                    there[2] = True
+            statuses.append(status)
+            starts.append(start)
+            arrives.append(arrive)
         out = pdf.copy()
         for c in ("product_id", "grp", "seq", "node", "dest", "qty", "open_cnt"):
             out[c] = out[c].astype("Int64")
         out["status"] = statuses
         out["start"] = pd.array(starts, dtype="Int64")
+        out["arrive"] = pd.array(arrives, dtype="Int64")
         yield out
 
 
-def admit(events: DataFrame) -> DataFrame:
-    """Statuses and first-in, first-out offsets for single-node groups."""
+def fold(events: DataFrame) -> DataFrame:
+    """Statuses and first-in, first-out offsets, each group in one task."""
     n = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = events.repartition(n, "product_id", "grp").sortWithinPartitions(
+    ordered = events.select(*EVENT_COLS).repartition(n, "product_id", "grp").sortWithinPartitions(
         "product_id", "grp", "seq", "etype"
     )
-    return ordered.mapInPandas(_admit, FOLD_SCHEMA)
-
-
-_CENT = Decimal("0.01")
-_FACTOR = Decimal(1) + MARKUP_RATE
-
-
-def _marked(cost):
-    if cost is None or (isinstance(cost, float) and pd.isna(cost)):
-        return None
-    return (Decimal(cost) * _FACTOR).quantize(_CENT, rounding=ROUND_HALF_UP)
-
-
-def _simulate_loop(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one product's events on one supplier loop, unit by unit."""
-    product = int(pdf["product_id"].iloc[0])
-    units = pdf[pdf["row"] == "unit"].sort_values(["u_arr_seq", "u_arr_ord", "serial"], na_position="first")
-    events = pdf[pdf["row"] == "event"].sort_values(["seq", "etype"])
-    queues: dict = {}
-    held: set = set()
-    arriving: dict = {}
-    for u in units.itertuples(index=False):
-        item = (u.serial, None if pd.isna(u.unit_no) else int(u.unit_no), u.amount)
-        if pd.isna(u.seq):
-            queues.setdefault(int(u.node), deque()).append(item)
-        else:
-            arriving.setdefault(int(u.seq), []).append((u.ordinal, item))
-    out = []
-    for e in events.itertuples(index=False):
-        node = int(e.node)
-        q = queues.setdefault(node, deque())
-        status = None
-        if e.etype == OPEN:
-            held.add(node)
-        elif e.etype == INFLOW:
-            held.add(node)
-            for _, item in sorted(arriving.get(int(e.seq), []), key=lambda t: t[0]):
-                q.append(item)
-        elif e.etype == TRANSFER and node not in held:
-            status = INVALID
-        elif len(q) < e.qty:
-            status = SHORT
-        else:
-            status = OK
-            dest = None if pd.isna(e.dest) else int(e.dest)
-            inner = bool(e.dest_in_grp)
-            for i in range(1, int(e.qty) + 1):
-                serial, unit_no, cost = q.popleft()
-                price = _marked(cost)
-                kind = "T" if e.etype == TRANSFER else "S"
-                out.append(dict(row="move", product_id=product, seq=int(e.seq), etype=int(e.etype),
-                                node=node, dest=dest, serial=serial, unit_no=unit_no,
-                                from_id=node, to_id=dest if kind == "T" else None,
-                                amount=price, ordinal=i))
-                if inner:
-                    queues.setdefault(dest, deque()).append((serial, unit_no, price))
-            if inner:
-                held.add(dest)
-        if e.etype in (TRANSFER, SALE):
-            out.append(dict(row="event", product_id=product, seq=int(e.seq), etype=int(e.etype),
-                            node=node, dest=None if pd.isna(e.dest) else int(e.dest),
-                            dest_in_grp=bool(e.dest_in_grp), qty=int(e.qty), status=status))
-    cols = [c.split()[0] for c in SIM_SCHEMA.split(", ")]
-    return pd.DataFrame(out, columns=cols)
-
-
-def simulate_loops(events: DataFrame, units: DataFrame) -> DataFrame:
-    """Statuses and unit moves for groups on supplier loops.
-
-    ``units`` holds the units at loop nodes: resident ones (seq null) in
-    first-in, first-out order, and units arriving by production (seq of the
-    producing command).  Loops are rare data faults and hold few units.
+    return ordered.mapInPandas(_fold, FOLD_SCHEMA)
+
+
+def busy_keys(events: DataFrame, piece: int = PIECE) -> DataFrame:
+    """(product_id, grp, first, width): keys with more commands than a piece, and
+    how far apart in ``seq`` their pieces begin."""
+    busy = events.filter(F.col("etype") != OPEN).groupBy("product_id", "grp").agg(
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("first"), F.max("seq").alias("last")).filter(F.col("n") > piece)
+    return busy.select("product_id", "grp", "first",
+                       F.ceil((F.col("last") - F.col("first") + 1) * piece / F.col("n")).alias("width"))
+
+
+def admit(events: DataFrame, busy: DataFrame | None, scratch: Scratch) -> DataFrame:
+    """Decide all events of a level; ``busy`` keys in pieces."""
+    if busy is None:
+        return fold(events)
+    rest = events.join(busy, ["product_id", "grp"], "left_anti")
+    return fold(rest).unionByName(admit_in_pieces(events.join(busy, ["product_id", "grp"]), scratch))
+
+
+def admit_in_pieces(events: DataFrame, scratch: Scratch) -> DataFrame:
+    """Decide the events of single nodes (with ``first`` and ``width``) piece by piece.
+
+    A piece is accepted whole if the stock on its entry covers the most that its
+    requests ever lack.  That stock is at least what would be left if every
+    request took what it asked for, or all there is: a bound that each piece adds
+    to by its net change and by what is left in it after its lowest point, so
+    that sums over pieces are enough to find it.
     """
-    ev = events.select(
-        F.lit("event").alias("row"), "product_id", "grp", "seq", "etype", "node", "dest",
-        "dest_in_grp", "qty",
-        *[F.lit(None).cast(t).alias(c) for c, t in [
-            ("serial", "string"), ("unit_no", "bigint"), ("amount", "decimal(18,2)"),
-            ("ordinal", "bigint"), ("u_arr_seq", "bigint"), ("u_arr_ord", "bigint")]],
-    )
-    un = units.select(
-        F.lit("unit").alias("row"), "product_id", "grp", "seq", F.lit(None).cast("int").alias("etype"),
-        "node", F.lit(None).cast("bigint").alias("dest"), F.lit(None).cast("boolean").alias("dest_in_grp"),
-        F.lit(None).cast("bigint").alias("qty"), "serial", "unit_no", "amount", "ordinal",
-        "u_arr_seq", "u_arr_ord",
-    )
-    return ev.unionByName(un).groupBy("product_id", "grp").applyInPandas(_simulate_loop, SIM_SCHEMA)
+    request = F.col("etype").isin(TRANSFER, SALE)
+    came = F.when(F.col("etype") == OPEN, F.col("open_cnt")).when(F.col("etype") == INFLOW, F.col("qty")).otherwise(0)
+    went = F.when(request, F.col("qty")).otherwise(0)
+    key = ["product_id", "grp"]
+    upto = Window.partitionBy(*key, "piece").orderBy("seq", "etype").rowsBetween(Window.unboundedPreceding, 0)
+    rows = events.withColumn("piece", F.when(F.col("etype") == OPEN, 0).otherwise(
+        F.floor((F.col("seq") - F.col("first")) / F.col("width")))).withColumn(
+        "came", F.sum(came).over(upto)).withColumn("went", F.sum(went).over(upto))
+    rows = scratch.write(rows.select(*EVENT_COLS, "piece", "came", "went"), "pieces")
+    left = F.col("came") - F.col("went")
+    pieces = rows.groupBy(*key, "piece").agg(
+        F.min("seq").alias("seq"), F.min("node").alias("node"), F.max("came").alias("came"), F.max("went").alias("went"),
+        F.greatest(F.max(F.when(request, -left)), F.lit(0)).alias("need"), F.min(left).alias("lowest"))
+    before = Window.partitionBy(*key).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    entry = F.col("net") + F.greatest(F.lit(0), F.max(-F.col("lowest") - F.col("net")).over(before))
+    covered = pieces.withColumn("net", F.coalesce(F.sum(left).over(before), F.lit(0))).withColumn("entry", entry).filter(
+        F.col("entry") >= F.col("need"))
+    covered = scratch.write(covered.select(*key, "piece", "seq", "node", "came", "went"), "covered")
+    single = rows.join(covered.select(*key, "piece"), [*key, "piece"], "left_anti").select(*EVENT_COLS)
+    whole = covered.select(*key, "seq", F.lit(WHOLE).alias("etype"), "node", F.col("piece").cast("bigint").alias("dest"),
+                           F.lit(False).alias("dest_in_grp"), F.col("went").alias("qty"), F.col("came").alias("open_cnt"))
+    decided = scratch.write(fold(single.unionByName(whole)), "folded")
+    offsets = decided.filter(F.col("etype") == WHOLE).select(
+        *key, F.col("dest").alias("piece"), F.col("start").alias("_departed"), F.col("arrive").alias("_arrived"))
+    accepted = rows.join(offsets, [*key, "piece"]).select(
+        *EVENT_COLS, F.when(request, OK).alias("status"),
+        F.when(request, F.col("_departed") + F.col("went") - F.col("qty"))
+        .when(F.col("etype") == INFLOW, F.col("_arrived") + F.col("came") - F.col("qty")).alias("start"),
+        F.lit(None).cast("bigint").alias("arrive"))
+    return decided.filter(F.col("etype") != WHOLE).unionByName(accepted)
 
 
 def match_units(units: DataFrame, slots: DataFrame) -> DataFrame:
     """Move the k-th unit at a node into the k-th departure slot.
 
     units: product_id, node, rank, serial, unit_no, cost.
-    slots: product_id, node, rank, seq, etype, dest, ordinal.
+    slots: product_id, node, rank, seq, etype, dest, ordinal, next_rank.
     """
     j = units.join(slots, ["product_id", "node", "rank"])
     return j.select(
@@ -211,18 +189,40 @@ def match_units(units: DataFrame, slots: DataFrame) -> DataFrame:
         F.col("node").alias("from_id"),
         F.when(F.col("etype") == TRANSFER, F.col("dest")).alias("to_id"),
         markup(F.col("cost")).alias("amount"),
-        "ordinal",
+        "ordinal", "next_rank",
     )
 
 
 def slots_of(admitted: DataFrame) -> DataFrame:
-    """One slot per unit of every admitted request, ranked in request order."""
+    """One slot per unit of every admitted request, ranked in request order.
+
+    ``next_rank`` is the unit's rank at its new node, if that is on the same loop.
+    """
     ok = admitted.filter((F.col("status") == OK) & F.col("etype").isin(TRANSFER, SALE))
     return ok.select(
         "product_id", "node", "seq", "etype", "dest",
         F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("qty"))).alias("ordinal"),
-        "start",
+        "start", "arrive",
     ).select(
         "product_id", "node", (F.col("start") + F.col("ordinal")).alias("rank"), "seq", "etype",
-        "dest", "ordinal",
+        "dest", "ordinal", (F.col("arrive") + F.col("ordinal")).alias("next_rank"),
     )
+
+
+def match_in_rounds(units: DataFrame, slots: DataFrame, departs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Match units, then those that moved within a loop again at their new node,
+    until none moves on.  ``departs`` holds the units that leave each node (_d)."""
+    found = scratch.write(match_units(units, slots), "moves")
+    parts = [found]
+    while True:
+        moved = found.filter(F.col("next_rank").isNotNull()).select(
+            "product_id", F.col("to_id").alias("node"), F.col("next_rank").alias("rank"), "serial", "unit_no",
+            F.col("amount").alias("cost")).join(departs, ["product_id", "node"]).filter(F.col("rank") <= F.col("_d")).drop("_d")
+        if moved.isEmpty():
+            break
+        found = scratch.write(match_units(moved, slots), "moves")
+        parts.append(found)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

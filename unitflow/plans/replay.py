@@ -24,7 +24,9 @@ orders, ledger, transfer-log and return ids likewise continue the state's.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,7 @@ DUPLICATE_RETURN = "duplicate_return"
 
 # Sorts before every real seq: opening stock is there before any command.
 _BEFORE_ALL = -(2**62)
+_MOVE_COLS = ("seq", "kind", "reference_no", "product_id", "serial", "unit_no", "from_id", "to_id", "amount")
 
 @dataclass
 class Dims:
@@ -130,11 +133,14 @@ def validate(cmds: DataFrame, dims: Dims) -> DataFrame:
     # The product list is bounded (it stops growing at 1,500 rows), so it is broadcast.
     prod = F.broadcast(dims.product.select(F.col("product_id").alias("_p_id")))
     buy = dims.buyer.select(F.col("customer_id").alias("_b_id"))
+    # Rows that name no buyer get keys of their own, so they spread over tasks.
+    names_buyer = (cmds.kind == "S") & (cmds.customer_id != 0)
+    buyer_key = F.when(names_buyer, cmds.customer_id).otherwise(-1 - F.col("seq"))
     c = (
         cmds.join(prod, cmds.product_id == prod._p_id, "left")
         .join(node, cmds.warehouse_id == node._n_id, "left")
         .join(sup, F.col("_n_sup") == sup._s_id, "left")
-        .join(buy, (cmds.customer_id == buy._b_id) & (cmds.kind == "S"), "left")
+        .join(buy, (buyer_key == buy._b_id) & names_buyer, "left")
     )
     kind = F.col("kind")
     qty_bad = F.col("quantity").isNull() | (F.col("quantity") < 1)
@@ -217,15 +223,48 @@ class ReplayResult:
     spark: SparkSession
     commands: DataFrame          # distinct commands applied, with bad flag
     status: DataFrame            # seq, kind, status, reference_no
-    movements: DataFrame         # seq, kind, reference_no, product_id, serial, unit_no, from_id, to_id, amount
+    decided: DataFrame           # transfers and sales: product_id, seq, etype, node, dest, qty, status
     produced: DataFrame          # units made: seq, work_id, unit_no, serial, product_id, factory_id, ts, production_cost
     state: ReplayState           # the state the replay started from
-    transfer_order_ids: DataFrame  # T moves with their ordinal: seq, serial, ordinal
     scratch: Scratch
-    orders: DataFrame = None     # priced work orders, one row per production command
-    unit_moves: DataFrame = None  # the T, S and R rows of the movement table
+    orders: DataFrame            # priced work orders, one row per production command
+    match: Callable[[], DataFrame]  # places units in the accepted requests
     _cache: dict = field(default_factory=dict)
 
+    # Units are matched when an output first asks for them ---------------------
+
+    @cached_property
+    def _matched(self) -> DataFrame:
+        """Transfer and sale moves with their reference numbers."""
+        return self.match().join(self.status.select("seq", "reference_no"), "seq")
+
+    @cached_property
+    def transfer_order_ids(self) -> DataFrame:
+        """Transfer moves with their place in the order."""
+        return self.scratch.write(self._matched.filter(F.col("kind") == "T").select(
+            "seq", "serial", "ordinal", "from_id", "to_id", "amount", "reference_no"), "transfer_moves")
+
+    @cached_property
+    def unit_moves(self) -> DataFrame:
+        """The T, S and R rows of the movement table."""
+        lines = self.state.sale_lines.unionByName(self._matched.filter(F.col("kind") == "S").select(
+            F.col("reference_no").alias("sale_no"), "product_id", "serial", F.col("amount").alias("sale_price")))
+        refunded = self.status.filter((F.col("kind") == "R") & (F.col("status") == al.OK)).select("seq", "reference_no")
+        returned = refunded.join(lines, refunded.reference_no == lines.sale_no).select(
+            "seq", F.lit("R").alias("kind"), "reference_no", "product_id", "serial",
+            F.lit(None).cast("bigint").alias("unit_no"), F.lit(None).cast("bigint").alias("from_id"),
+            F.lit(None).cast("bigint").alias("to_id"), (-F.col("sale_price")).cast(MONEY_TYPE).alias("amount"))
+        return self._matched.select(*_MOVE_COLS).unionByName(self.scratch.write(returned, "return_moves"))
+
+    @cached_property
+    def movements(self) -> DataFrame:
+        """A row per unit per accepted command: the union of tables already
+        written (production units, each level's moves) and the return lines."""
+        return self.produced.select(
+            "seq", F.lit("A").alias("kind"), F.col("work_id").alias("reference_no"), "product_id", "serial",
+            "unit_no", F.lit(None).cast("bigint").alias("from_id"), F.col("factory_id").alias("to_id"),
+            F.col("production_cost").alias("amount")).unionByName(self.unit_moves)
+
     # Derived output tables -------------------------------------------------
 
     def unit_state(self, with_arrival: bool = False, target: str | None = None) -> DataFrame:
@@ -276,15 +315,13 @@ class ReplayResult:
 
     def stock_balance(self) -> DataFrame:
         """Units on hand per (product, node) that ever held a unit, zeros kept."""
-        # Production raises its factory's stock by the order's quantity: taken
-        # per work order rather than per unit.
-        m = self.unit_moves
+        # Accepted commands tell all quantities; no unit is looked at.
+        ok = self.decided.filter(F.col("status") == al.OK)
         deltas = (
             self.orders.select("product_id", F.col("factory_id").alias("warehouse_id"), "quantity")
-            .unionByName(m.filter(F.col("to_id").isNotNull()).select(
-                "product_id", F.col("to_id").alias("warehouse_id"), F.lit(1).cast("bigint").alias("quantity")))
-            .unionByName(m.filter(F.col("from_id").isNotNull()).select(
-                "product_id", F.col("from_id").alias("warehouse_id"), F.lit(-1).cast("bigint").alias("quantity")))
+            .unionByName(ok.filter(F.col("etype") == al.TRANSFER).select(
+                "product_id", F.col("dest").alias("warehouse_id"), F.col("qty").alias("quantity")))
+            .unionByName(ok.select("product_id", F.col("node").alias("warehouse_id"), (-F.col("qty")).alias("quantity")))
         )
         return self.state.stock.unionByName(deltas).groupBy("product_id", "warehouse_id").agg(
             F.sum("quantity").cast("bigint").alias("quantity")
@@ -463,99 +500,27 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
         .unionByName(made.select(*ev_cols, "level", "on_loop")),
         "events")
 
-    # Resident units on hand, ranked first in, first out per (product, node);
-    # only keys that requests draw on need a ranking, which keeps a short log
-    # replayed on a large state cheap.
-    drawn = requests.select("product_id", "node").distinct()
-    resident = state.units.filter(F.col("is_sold") == F.lit(False)).select(
-        "product_id", F.col("warehouse_id").alias("node"), "serial", "unit_no",
-        F.col("actual_cost").alias("cost"), "arr_seq", "arr_ord",
-    ).join(drawn, ["product_id", "node"], "left_semi").join(paths, "node")
-    resident = sc.write(number_rows(
-        resident, [F.col("arr_seq").asc_nulls_first(), F.col("arr_ord").asc_nulls_first(), F.col("serial")],
-        by=["product_id", "node"], name="rank"), "resident")
-    made_orders = priced.select(
-        "product_id", F.col("factory_id").alias("node"), "seq", "work_id", "quantity", "factory_name",
-        F.col("production_cost").alias("cost"))
+    # Keys with very many commands; a transfer is one for its receiver too.
+    load = all_events.filter(~F.col("on_loop")).select("product_id", "grp", "seq", "etype").unionByName(
+        all_events.filter((F.col("etype") == al.TRANSFER) & ~F.col("dest_in_grp")).select(
+            "product_id", F.col("dest").alias("node"), "seq", "etype").join(
+            paths.filter(~F.col("on_loop")).select("node", "grp"), "node").select("product_id", "grp", "seq", "etype"))
+    busy = sc.write(al.busy_keys(load), "busy")
+    busy = None if busy.isEmpty() else busy
 
     # Levels below the deepest request can move nothing: stop there.
     last_level = all_events.filter(F.col("etype").isin(al.TRANSFER, al.SALE)).agg(F.max("level")).first()[0] or 0
-    admitted_parts: list[DataFrame] = []
-    move_parts: list[DataFrame] = []
-    arrivals_in = None       # T requests admitted one level up: inflow events here
-    arriving_units = None    # their units: product_id, node, seq, serial, unit_no, cost, ordinal
+    admitted: list[DataFrame] = []
     for level in range(1, last_level + 1):
-        lvl = F.col("level") == level
-        events = all_events.filter(lvl).select(*ev_cols, "on_loop")
-        if arrivals_in is not None:
-            events = events.unionByName(arrivals_in.select(*ev_cols, F.lit(False).alias("on_loop")))
-        tree_events = events.filter(~F.col("on_loop")).drop("on_loop")
-        admitted = sc.write(al.admit(tree_events), f"admitted{level}")
-
-        inflow_start = admitted.filter(F.col("etype") == al.INFLOW).select("seq", "start")
-        # Only units ranked within a node's admitted departures can move; the
-        # rest stay put and never enter the matching join.
-        departs = admitted.filter((F.col("status") == al.OK) & F.col("etype").isin(al.TRANSFER, al.SALE)).groupBy(
-            "product_id", "node").agg(F.sum("qty").alias("_d"))
-        units_here = resident.filter(lvl & ~F.col("on_loop")).join(departs, ["product_id", "node"]).filter(
-            F.col("rank") <= F.col("_d")).select("product_id", "node", "rank", "serial", "unit_no", "cost")
-        made_here = made_orders.join(inflow_start, "seq").join(departs, ["product_id", "node"])
-        units_here = units_here.unionByName(
-            explode_units(made_here, F.least(F.col("quantity"), F.col("_d") - F.col("start"))).select(
-                "product_id", "node", (F.col("start") + F.col("unit_no") + 1).alias("rank"), "serial", "unit_no",
-                "cost"))
-        if arriving_units is not None:
-            units_here = units_here.unionByName(
-                arriving_units.join(inflow_start, "seq").join(departs, ["product_id", "node"]).filter(
-                    F.col("start") + F.col("ordinal") <= F.col("_d")).select(
-                    "product_id", "node", (F.col("start") + F.col("ordinal")).alias("rank"), "serial",
-                    "unit_no", "cost"))
-        moves = al.match_units(units_here, al.slots_of(admitted))
-        decided = admitted.filter(F.col("etype").isin(al.TRANSFER, al.SALE)).select(
-            "product_id", "seq", "etype", "node", "dest", "dest_in_grp", "qty", "status")
-
-        loop_events = events.filter(F.col("on_loop")).drop("on_loop") if level == 1 else None
-        if loop_events is not None and loop_events.isEmpty():
-            loop_events = None
-        if loop_events is not None:
-            loop_units = (
-                resident.filter(F.col("on_loop")).select(
-                    "product_id", "grp", F.lit(None).cast("bigint").alias("seq"), "node", "serial", "unit_no",
-                    F.col("cost").alias("amount"), F.lit(None).cast("bigint").alias("ordinal"),
-                    F.col("arr_seq").alias("u_arr_seq"), F.col("arr_ord").alias("u_arr_ord"))
-                .unionByName(explode_units(made_orders.join(paths.filter("on_loop"), "node")).select(
-                    "product_id", "grp", "seq", "node", "serial", "unit_no", F.col("cost").alias("amount"),
-                    (F.col("unit_no") + 1).alias("ordinal"), F.lit(None).cast("bigint").alias("u_arr_seq"),
-                    F.lit(None).cast("bigint").alias("u_arr_ord")))
-            )
-            sim = sc.write(al.simulate_loops(loop_events, loop_units), "loops")
-            decided = decided.unionByName(sim.filter(F.col("row") == "event").select(
-                "product_id", "seq", "etype", "node", "dest", "dest_in_grp", "qty", "status"))
-            moves = moves.unionByName(sim.filter(F.col("row") == "move").select(
-                "seq", F.when(F.col("etype") == al.TRANSFER, "T").otherwise("S").alias("kind"), "product_id",
-                "serial", "unit_no", "from_id", "to_id", "amount", "ordinal"))
-
-        moves = sc.write(moves, f"moves{level}")
-        if level == 1 and loop_events is not None:
-            decided = sc.write(decided, f"decided{level}")
-        admitted_parts.append(decided)
-        move_parts.append(moves)
-
-        down = decided.filter((F.col("etype") == al.TRANSFER) & (F.col("status") == al.OK) & ~F.col("dest_in_grp"))
-        arrivals_in = down.select(
-            "product_id", F.col("dest").alias("node"), "seq", F.lit(al.INFLOW).alias("etype"),
-            F.lit(None).cast("bigint").alias("dest"), F.lit(False).alias("dest_in_grp"), "qty",
-            F.lit(None).cast("bigint").alias("open_cnt"),
-        ).join(paths.select("node", "grp"), "node")
-        arriving_units = moves.filter((F.col("kind") == "T")).join(
-            down.select("seq"), "seq", "left_semi").select(
-            "product_id", F.col("to_id").alias("node"), "seq", "serial", "unit_no", F.col("amount").alias("cost"),
-            "ordinal")
-
-    decided_all = _union(admitted_parts, spark, "product_id bigint, seq bigint, etype int, node bigint, "
-                         "dest bigint, dest_in_grp boolean, qty bigint, status string")
-    moves_all = _union(move_parts, spark, "seq bigint, kind string, product_id bigint, serial string, "
-                       "unit_no bigint, from_id bigint, to_id bigint, amount decimal(18,2), ordinal bigint")
+        events = all_events.filter(F.col("level") == level).select(*ev_cols)
+        if admitted:  # transfers admitted one level up arrive here
+            events = events.unionByName(_leaving(admitted[-1]).select(
+                "product_id", F.col("dest").alias("node"), "seq", F.lit(al.INFLOW).alias("etype"),
+                F.lit(None).cast("bigint").alias("dest"), F.lit(False).alias("dest_in_grp"), "qty",
+                F.lit(None).cast("bigint").alias("open_cnt")).join(paths.select("node", "grp"), "node").select(*ev_cols))
+        admitted.append(sc.write(al.admit(events, busy, sc), f"admitted{level}"))
+    decided_all = _union(admitted, spark, al.FOLD_SCHEMA).filter(F.col("etype").isin(al.TRANSFER, al.SALE)).select(
+        "product_id", "seq", "etype", "node", "dest", "qty", "status")
 
     # Statuses of A, T and S; T and S not decided by a fold were invalid.  A
     # cheap join of written tables: recomputing it beats writing it.
@@ -597,27 +562,60 @@ def replay(spark: SparkSession, commands: DataFrame, state: ReplayState, dims: D
     status = ats.join(refs, "seq", "left").unionByName(r_status)
     status = sc.write(status.select("seq", "kind", "status", "reference_no"), "status")
 
-    # Movements: production, transfers and sales with their numbers, return lines.
-    a_moves = produced.select(
-        "seq", F.lit("A").alias("kind"), F.col("work_id").alias("reference_no"), "product_id", "serial",
-        "unit_no", F.lit(None).cast("bigint").alias("from_id"), F.col("factory_id").alias("to_id"),
-        F.col("production_cost").alias("amount"))
-    ts_moves = moves_all.join(refs, "seq")
-    all_lines = state.sale_lines.unionByName(ts_moves.filter(F.col("kind") == "S").select(
-        F.col("reference_no").alias("sale_no"), "product_id", "serial", F.col("amount").alias("sale_price")))
-    ok_r = status.filter((F.col("kind") == "R") & (F.col("status") == al.OK)).select("seq", "reference_no")
-    r_moves = ok_r.join(all_lines, ok_r.reference_no == all_lines.sale_no).select(
-        "seq", F.lit("R").alias("kind"), "reference_no", "product_id", "serial",
-        F.lit(None).cast("bigint").alias("unit_no"), F.lit(None).cast("bigint").alias("from_id"),
-        F.lit(None).cast("bigint").alias("to_id"), (-F.col("sale_price")).cast(MONEY_TYPE).alias("amount"))
-    # The movement table is the union of parts already written (production
-    # units, each level's moves) and the return lines; it is not copied again.
-    unit_moves = ts_moves.select(*a_moves.columns).unionByName(sc.write(r_moves, "return_moves"))
-    movements = a_moves.unionByName(unit_moves)
-    t_ids = sc.write(ts_moves.filter(F.col("kind") == "T").select(
-        "seq", "serial", "ordinal", "from_id", "to_id", "amount", "reference_no"), "transfer_moves")
-    return ReplayResult(spark, cmds, status, movements, produced, state, t_ids, sc, orders=priced,
-                        unit_moves=unit_moves)
+    return ReplayResult(spark, cmds, status, decided_all, produced, state, sc, priced,
+                        lambda: match_levels(spark, admitted, state, priced, paths, sc))
+
+
+def _leaving(admitted: DataFrame) -> DataFrame:
+    """Accepted transfers to the next level."""
+    return admitted.filter((F.col("etype") == al.TRANSFER) & (F.col("status") == al.OK) & ~F.col("dest_in_grp"))
+
+
+def match_levels(spark: SparkSession, admitted: list[DataFrame], state: ReplayState, orders: DataFrame,
+                 paths: DataFrame, sc: Scratch) -> DataFrame:
+    """The unit moves of all accepted transfers and sales, level by level:
+    seq, kind, product_id, serial, unit_no, from_id, to_id, amount, ordinal."""
+    requests = F.col("etype").isin(al.TRANSFER, al.SALE)
+    # Resident units on hand, ranked first in, first out per (product, node);
+    # only keys that requests draw on need a ranking, which keeps a short log
+    # replayed on a large state cheap.
+    drawn = _union(admitted, spark, al.FOLD_SCHEMA).filter(requests & (F.col("status") == al.OK)).select(
+        "product_id", "node").distinct()
+    resident = state.units.filter(F.col("is_sold") == F.lit(False)).select(
+        "product_id", F.col("warehouse_id").alias("node"), "serial", "unit_no",
+        F.col("actual_cost").alias("cost"), "arr_seq", "arr_ord",
+    ).join(drawn, ["product_id", "node"], "left_semi").join(paths.select("node", "level"), "node")
+    resident = sc.write(number_rows(
+        resident, [F.col("arr_seq").asc_nulls_first(), F.col("arr_ord").asc_nulls_first(), F.col("serial")],
+        by=["product_id", "node"], name="rank"), "resident")
+    made = orders.select(
+        "product_id", F.col("factory_id").alias("node"), "seq", "work_id", "quantity", "factory_name",
+        F.col("production_cost").alias("cost"))
+
+    parts: list[DataFrame] = []
+    for level, here in enumerate(admitted, 1):
+        inflow_start = here.filter(F.col("etype") == al.INFLOW).select("seq", "start")
+        # Only units ranked within a node's admitted departures can move; the
+        # rest stay put and never enter the matching join.
+        departs = here.filter((F.col("status") == al.OK) & requests).groupBy("product_id", "node").agg(F.sum("qty").alias("_d"))
+        units = resident.filter(F.col("level") == level).join(departs, ["product_id", "node"]).filter(
+            F.col("rank") <= F.col("_d")).select("product_id", "node", "rank", "serial", "unit_no", "cost")
+        made_here = made.join(inflow_start, "seq").join(departs, ["product_id", "node"])
+        units = units.unionByName(
+            explode_units(made_here, F.least(F.col("quantity"), F.col("_d") - F.col("start"))).select(
+                "product_id", "node", (F.col("start") + F.col("unit_no") + 1).alias("rank"), "serial", "unit_no",
+                "cost"))
+        if parts:  # units that the level above sent
+            sent = parts[-1].join(_leaving(admitted[level - 2]).select("seq"), "seq", "left_semi").select(
+                "product_id", F.col("to_id").alias("node"), "seq", "serial", "unit_no", F.col("amount").alias("cost"), "ordinal")
+            units = units.unionByName(
+                sent.join(inflow_start, "seq").join(departs, ["product_id", "node"]).filter(
+                    F.col("start") + F.col("ordinal") <= F.col("_d")).select(
+                    "product_id", "node", (F.col("start") + F.col("ordinal")).alias("rank"), "serial",
+                    "unit_no", "cost"))
+        parts.append(al.match_in_rounds(units, al.slots_of(here), departs, sc).drop("next_rank"))
+    return _union(parts, spark, "seq bigint, kind string, product_id bigint, serial string, "
+                  "unit_no bigint, from_id bigint, to_id bigint, amount decimal(18,2), ordinal bigint")
 
 
 def _union(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
