@@ -77,6 +77,21 @@ def test_stream_replay_equals_batch_over_commands_on_time(spark, data_dir, tmp_p
     assert stock == {tuple(r) for r in batch.stock_balance().collect()}
 
 
+def test_only_days_of_a_batch_are_looked_through(spark, tmp_path):
+    from unitflow.streaming.source import keep_seen, unseen
+
+    def day(n, seqs):  # made up for the test
+        return spark.createDataFrame([(s,) for s in seqs], "seq bigint").withColumn("ts", F.lit(f"2021-03-{n:02d} 10:00:00").cast("timestamp_ntz"))
+
+    sink = str(tmp_path / "seen")
+    for batch_id in range(6):
+        keep_seen(day(batch_id + 1, range(100 * batch_id, 100 * batch_id + 100)), sink, batch_id)
+    again = unseen(day(3, range(250, 320)), sink, 6)
+    assert {r.seq for r in again.collect()} == set(range(300, 320))
+    assert all("day=2021-03-03" in f for f in again.inputFiles())
+    assert unseen(day(3, range(200, 300)), sink, 2).count() == 100  # a repeated batch does not see itself
+
+
 def test_two_runs_equal_one(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     two = {tuple(r) for r in jobs.replay_incremental(spark, base).collect()}

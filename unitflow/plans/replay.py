@@ -267,6 +267,38 @@ class ReplayResult:
 
     # Derived output tables -------------------------------------------------
 
+    def _units_after(self, units: DataFrame) -> DataFrame:
+        """The given units of the state and all new ones, after the log."""
+        made = self.produced.select(
+            "serial", "product_id", F.col("factory_id").alias("warehouse_id"),
+            F.col("production_cost").alias("actual_cost"), F.lit(False).alias("is_sold"), "unit_no",
+            F.col("seq").alias("arr_seq"), (F.col("unit_no") + 1).alias("arr_ord"),
+            F.col("factory_id").alias("made_at"),
+        )
+        base = units.withColumn("made_at", F.lit(None).cast("bigint")).unionByName(made)
+        moves = self.transfer_order_ids
+        last = moves.groupBy("serial").agg(
+            F.max_by(F.struct("to_id", "amount", "seq", "ordinal"), F.col("seq")).alias("_m")
+        )
+        sold = self.movements.filter(F.col("kind") == "S").select("serial").distinct().withColumn(
+            "_sold", F.lit(True)
+        )
+        return base.join(last, "serial", "left").join(sold, "serial", "left").select(
+            "serial", "product_id",
+            F.coalesce(F.col("_m.to_id"), F.col("warehouse_id")).alias("warehouse_id"),
+            F.when(F.col("_m").isNotNull(), F.col("_m.amount")).otherwise(F.col("actual_cost")).alias("actual_cost"),
+            F.when(F.col("_sold"), F.lit(True)).otherwise(F.col("is_sold")).alias("is_sold"),
+            "unit_no",
+            F.coalesce(F.col("_m.seq"), F.col("arr_seq")).alias("arr_seq"),
+            F.when(F.col("_m").isNotNull(), F.col("_m.ordinal")).otherwise(F.col("arr_ord")).alias("arr_ord"),
+            "made_at",
+        )
+
+    def changed_units(self) -> DataFrame:
+        """The units that the log made, moved or sold, with their arrival order."""
+        touched = self._matched.select("serial").distinct()
+        return self._units_after(self.state.units.join(touched, "serial", "left_semi")).drop("made_at")
+
     def unit_state(self, with_arrival: bool = False, target: str | None = None) -> DataFrame:
         """Every unit after the log: node, cost so far and sold flag.
 
@@ -274,30 +306,7 @@ class ReplayResult:
         folder); with_arrival adds unit_no and the arrival order at the node.
         """
         if "unit_state" not in self._cache:
-            made = self.produced.select(
-                "serial", "product_id", F.col("factory_id").alias("warehouse_id"),
-                F.col("production_cost").alias("actual_cost"), F.lit(False).alias("is_sold"), "unit_no",
-                F.col("seq").alias("arr_seq"), (F.col("unit_no") + 1).alias("arr_ord"),
-                F.col("factory_id").alias("made_at"),
-            )
-            base = self.state.units.withColumn("made_at", F.lit(None).cast("bigint")).unionByName(made)
-            moves = self.transfer_order_ids
-            last = moves.groupBy("serial").agg(
-                F.max_by(F.struct("to_id", "amount", "seq", "ordinal"), F.col("seq")).alias("_m")
-            )
-            sold = self.movements.filter(F.col("kind") == "S").select("serial").distinct().withColumn(
-                "_sold", F.lit(True)
-            )
-            u = base.join(last, "serial", "left").join(sold, "serial", "left").select(
-                "serial", "product_id",
-                F.coalesce(F.col("_m.to_id"), F.col("warehouse_id")).alias("warehouse_id"),
-                F.when(F.col("_m").isNotNull(), F.col("_m.amount")).otherwise(F.col("actual_cost")).alias("actual_cost"),
-                F.when(F.col("_sold"), F.lit(True)).otherwise(F.col("is_sold")).alias("is_sold"),
-                "unit_no",
-                F.coalesce(F.col("_m.seq"), F.col("arr_seq")).alias("arr_seq"),
-                F.when(F.col("_m").isNotNull(), F.col("_m.ordinal")).otherwise(F.col("arr_ord")).alias("arr_ord"),
-                "made_at",
-            )
+            u = self._units_after(self.state.units)
             if target is None:
                 self._cache["unit_state"] = self.scratch.write(u, "unit_state")
             else:
@@ -313,20 +322,28 @@ class ReplayResult:
         self.unit_state()
         return self._cache["unit_state"]
 
-    def stock_balance(self) -> DataFrame:
-        """Units on hand per (product, node) that ever held a unit, zeros kept."""
+    def _stock_changes(self) -> DataFrame:
         # Accepted commands tell all quantities; no unit is looked at.
         ok = self.decided.filter(F.col("status") == al.OK)
-        deltas = (
+        return (
             self.orders.select("product_id", F.col("factory_id").alias("warehouse_id"), "quantity")
             .unionByName(ok.filter(F.col("etype") == al.TRANSFER).select(
                 "product_id", F.col("dest").alias("warehouse_id"), F.col("qty").alias("quantity")))
             .unionByName(ok.select("product_id", F.col("node").alias("warehouse_id"), (-F.col("qty")).alias("quantity")))
         )
-        return self.state.stock.unionByName(deltas).groupBy("product_id", "warehouse_id").agg(
+
+    def stock_balance(self) -> DataFrame:
+        """Units on hand per (product, node) that ever held a unit, zeros kept."""
+        return self.state.stock.unionByName(self._stock_changes()).groupBy("product_id", "warehouse_id").agg(
             F.sum("quantity").cast("bigint").alias("quantity")
         )
 
+    def changed_stock(self) -> DataFrame:
+        """The stock balance of the products and nodes that the log touched."""
+        changes, key = self._stock_changes(), ["product_id", "warehouse_id"]
+        return self.state.stock.join(changes.select(*key).distinct(), key, "left_semi").unionByName(changes).groupBy(*key).agg(
+            F.sum("quantity").cast("bigint").alias("quantity"))
+
     def ok_commands(self) -> DataFrame:
         return self.status.filter(F.col("status") == al.OK).join(
             self.commands.drop("kind"), "seq"
@@ -400,31 +417,18 @@ class ReplayResult:
             "serial", F.col("reference_no").alias("transfer_order"),
         )
 
-    def next_state(self, folder: str | None = None) -> ReplayState:
-        """The state after the log, written to ``folder`` (readable by
-        ``load_state``) or, without one, to the scratch folder."""
-        sc = self.scratch
-
-        def put(df: DataFrame, name: str) -> DataFrame:
-            if folder is None:
-                return sc.write(df, f"next_{name}")
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
-            return self.spark.read.parquet(f"{folder}/{name}")
-
-        if folder is not None and "unit_state" not in self._cache:
-            units = self.unit_state(with_arrival=True, target=f"{folder}/units")
-        elif folder is not None:
-            units = put(self.unit_state(with_arrival=True), "units")
-        else:
-            units = self.unit_state(with_arrival=True)
-        stock = put(self.stock_balance(), "stock")
-        lines = put(self.state.sale_lines.unionByName(self.sale_lines()), "sale_lines")
-        new_sales = self.status.filter((F.col("kind") == "S") & (F.col("status") == al.OK)).select(
+    def new_sales(self) -> DataFrame:
+        """(sale_no, sale_seq) of the accepted sales."""
+        return self.status.filter((F.col("kind") == "S") & (F.col("status") == al.OK)).select(
             F.col("reference_no").alias("sale_no"), F.col("seq").alias("sale_seq"))
-        sales = put(self.state.sales.unionByName(new_sales), "sales")
-        new_ret = self.status.filter((F.col("kind") == "R") & (F.col("status") == al.OK)).select(
+
+    def newly_returned(self) -> DataFrame:
+        """Sale numbers that the log refunded."""
+        return self.status.filter((F.col("kind") == "R") & (F.col("status") == al.OK)).select(
             F.col("reference_no").alias("sale_no"))
-        returned = put(self.state.returned.unionByName(new_ret), "returned")
+
+    def next_counters(self) -> dict:
+        """The next number of each numbering after the log."""
         tops = self.status.filter(F.col("status") == al.OK).agg(
             F.max(F.when(F.col("kind") == "A", F.col("reference_no"))).alias("work"),
             F.max(F.when(F.col("kind") == "S", F.col("reference_no"))).alias("sale"),
@@ -442,6 +446,30 @@ class ReplayResult:
         c["transaction"] += tops["transaction"]
         c["transfer_id"] += moves["t"]
         c["return_id"] += moves["r"]
+        return c
+
+    def next_state(self, folder: str | None = None) -> ReplayState:
+        """The state after the log, written to ``folder`` (readable by
+        ``load_state``) or, without one, to the scratch folder."""
+        sc = self.scratch
+
+        def put(df: DataFrame, name: str) -> DataFrame:
+            if folder is None:
+                return sc.write(df, f"next_{name}")
+            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+            return self.spark.read.parquet(f"{folder}/{name}")
+
+        if folder is not None and "unit_state" not in self._cache:
+            units = self.unit_state(with_arrival=True, target=f"{folder}/units")
+        elif folder is not None:
+            units = put(self.unit_state(with_arrival=True), "units")
+        else:
+            units = self.unit_state(with_arrival=True)
+        stock = put(self.stock_balance(), "stock")
+        lines = put(self.state.sale_lines.unionByName(self.sale_lines()), "sale_lines")
+        sales = put(self.state.sales.unionByName(self.new_sales()), "sales")
+        returned = put(self.state.returned.unionByName(self.newly_returned()), "returned")
+        c = self.next_counters()
         if folder is not None:
             self.spark.createDataFrame([c]).write.mode("overwrite").parquet(f"{folder}/counters")
         return ReplayState(units.select(*_UNIT_COLS), stock, lines, sales, returned, c)

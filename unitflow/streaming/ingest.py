@@ -18,10 +18,11 @@ from unitflow.sources.ingest import check_commands
 from unitflow.streaming.source import (
     batch_path,
     command_stream,
-    earlier,
     is_late,
+    keep_seen,
     read_sink,
     run_to_end,
+    unseen,
 )
 
 CHECKED_SCHEMA = (
@@ -31,24 +32,22 @@ CHECKED_SCHEMA = (
 LATE_SCHEMA = "seq bigint, kind string, ts timestamp_ntz, received_ts timestamp_ntz, delay_seconds double"
 
 
-def _new_rows(batch: DataFrame, batch_id: int, *sinks: str) -> DataFrame:
-    rows = batch.distinct()
-    for sink in sinks:
-        seen = earlier(batch.sparkSession, sink, batch_id)
-        if seen is not None:
-            rows = rows.join(seen.select("seq"), "seq", "left_anti")
+def _new_rows(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The distinct rows that no earlier batch brought; their keys are remembered in ``seen``."""
+    rows = unseen(batch.distinct(), seen, batch_id).persist()
+    keep_seen(rows, seen, batch_id)
     return rows
 
 
-def ingest_handler(valid_sink: str, quarantine_sink: str):
+def ingest_handler(valid_sink: str, quarantine_sink: str, seen: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = check_commands(_new_rows(batch, batch_id, valid_sink, quarantine_sink))
-        checked = checked.persist()
+        rows = _new_rows(batch, batch_id, seen)
+        checked = check_commands(rows)
         checked.filter(F.col("problem").isNull()).drop("problem").write.mode("overwrite").parquet(
             batch_path(valid_sink, batch_id))
         checked.filter(F.col("problem").isNotNull()).write.mode("overwrite").parquet(
             batch_path(quarantine_sink, batch_id))
-        checked.unpersist()
+        rows.unpersist()
     return handle
 
 
@@ -57,7 +56,7 @@ def run_command_ingest(spark: SparkSession, folder: str, out: str, pattern: str
     """Run (or resume) the intake stream over ``folder``; results under ``out``."""
     valid, quarantine = f"{out}/valid", f"{out}/quarantine"
     run_to_end(command_stream(spark, folder, pattern, max_files_per_trigger),
-               ingest_handler(valid, quarantine), f"{out}/_checkpoint")
+               ingest_handler(valid, quarantine, f"{out}/seen"), f"{out}/_checkpoint")
     v = read_sink(spark, valid, CHECKED_SCHEMA.rsplit(", problem", 1)[0]).withColumn(
         "problem", F.lit(None).cast("string"))
     return v.unionByName(read_sink(spark, quarantine, CHECKED_SCHEMA))
@@ -68,19 +67,20 @@ def stream_command_ingest(spark: SparkSession, base: str) -> DataFrame:
     return run_command_ingest(spark, base, Scratch(spark, "stream-ingest").root)
 
 
-def late_handler(sink: str):
+def late_handler(sink: str, seen: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        late = _new_rows(batch.filter(is_late()), batch_id, sink)
+        late = _new_rows(batch.filter(is_late()), batch_id, seen)
         late.select("seq", "kind", "ts", "received_ts",
                     seconds_between(F.col("received_ts"), F.col("ts")).alias("delay_seconds")).write.mode(
             "overwrite").parquet(batch_path(sink, batch_id))
+        late.unpersist()
     return handle
 
 
 def run_late_commands(spark: SparkSession, folder: str, out: str, pattern: str = "commands.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     sink = f"{out}/late"
-    run_to_end(command_stream(spark, folder, pattern, max_files_per_trigger), late_handler(sink),
+    run_to_end(command_stream(spark, folder, pattern, max_files_per_trigger), late_handler(sink, f"{out}/seen"),
                f"{out}/_checkpoint")
     return read_sink(spark, sink, LATE_SCHEMA)
 
