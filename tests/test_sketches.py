@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from unitflow.operators import sketches
@@ -29,11 +30,13 @@ def test_distinct_buyers_bounds(spark, data_dir):
     assert all(abs(got[k] - d) <= max(1, 0.05 * d) for k, d in exact.items())
 
 
-def test_cost_quantiles_bounds(spark, data_dir):
-    t = Tables(spark, f"{data_dir}/sf0.01")
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_cost_quantiles_bounds(spark, data_dir, name):
+    t = Tables(spark, f"{data_dir}/{name}")
     got = {r.type_id: r for r in sketches.approx_cost_quantiles(t.units, t.warehouse).collect()}
     u = t.units.distinct().filter(F.col("actual_cost").isNotNull()).join(t.warehouse.select("warehouse_id", "type_id"),
                                                                          "warehouse_id").collect()
+    assert set(got) == {x.type_id for x in u}
     for type_id, r in got.items():
         costs = sorted(x.actual_cost for x in u if x.type_id == type_id)
         assert r.n == len(costs)

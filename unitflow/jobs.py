@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from unitflow.functions.columns import moment
 from unitflow.operators import audit, network, sketches
-from unitflow.operators.ids import number_rows
+from unitflow.operators.ids import nth_rows, number_rows
 from unitflow.plans import reports, snapshot, statements
 from unitflow.plans.replay import (
     Dims,
@@ -30,7 +30,7 @@ from unitflow.plans.replay import (
 )
 from unitflow.session import Scratch
 from unitflow.sources import ingest
-from unitflow.sources.tables import Tables
+from unitflow.sources.tables import Tables, with_defaults
 
 # The moment of the log the as-of reports and the two-run replay split at.
 MID_YEAR = dt.datetime(2021, 7, 1)
@@ -156,10 +156,9 @@ def produce_batch(spark: SparkSession, base: str) -> DataFrame:
     units = sc.write(units, "units_made")
     assembly = number_rows(units, ["seq", "unit_no"], start=(top["a"] or 0) + 1, name="assembly_id", scratch=sc)
     t.assembled.unionByName(assembly.select(*t.assembled.columns)).write.parquet(sc.path("assembled"))
-    t.units.unionByName(units.select(
+    t.units.unionByName(with_defaults(units.select(
         "serial", "product_id", F.col("factory_id").alias("warehouse_id"),
-        F.col("production_cost").alias("actual_cost"), F.lit(False).alias("is_sold"),
-    )).write.parquet(sc.path("units"))
+        F.col("production_cost").alias("actual_cost")), "units")).write.parquet(sc.path("units"))
     deltas = units.groupBy("product_id", F.col("factory_id").alias("warehouse_id")).agg(
         F.count(F.lit(1)).alias("delta"))
     audit.stock_upsert(t.stock, deltas).write.parquet(sc.path("stock"))
@@ -323,6 +322,13 @@ def replay_invariant_check(spark: SparkSession, base: str) -> DataFrame:
     return reports.replay_invariant_check(_replay(spark, base), Tables(spark, base).units)
 
 
+def nth_row(spark: SparkSession, base: str) -> DataFrame:
+    """The units at positions 1, 10, 100 and so on, cheapest first."""
+    t = Tables(spark, base)
+    order = ["actual_cost", "serial", "product_id", "warehouse_id", "is_sold"]
+    return nth_rows(t.units.distinct(), order, [10**k for k in range(10)]).select("n", *t.units.columns)
+
+
 # --- models ---------------------------------------------------------------------------
 
 def demand_forecast(spark: SparkSession, base: str) -> DataFrame:

@@ -101,3 +101,29 @@ def number_rows(
     return joined.withColumn(
         name, (start_col + F.col("_off") + F.col("_loc") - F.lit(1)).cast("bigint")
     ).drop("_rng", "_loc", "_orng", "_off", *[f"_o_{c}" for c in by])
+
+
+def nth_rows(df: DataFrame, order: Sequence[str | Column], positions: Sequence[int], ranges: int | None = None,
+             scratch: Scratch | None = None) -> DataFrame:
+    """The rows at the given positions (from 1) of ``df`` in ``order``, with their position ``n``.
+
+    Rows are dealt into ranges and counted; only ranges that hold a position are
+    read again and sorted.  Positions past the last row give no row.
+    """
+    spark = df.sparkSession
+    count = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = _cols(order)
+    dealt = df.repartitionByRange(count, *order_cols).withColumn("_rng", F.spark_partition_id())
+    sc = scratch or Scratch(spark, "nth")
+    target = sc.path("ranges")
+    dealt.write.partitionBy("_rng").parquet(target)
+    dealt = spark.read.schema(dealt.schema).parquet(target)
+    asked, before = [], 0
+    for r in sorted(dealt.groupBy("_rng").count().collect()):  # one row per range
+        asked += [(r["_rng"], n - before, n) for n in positions if before < n <= before + r["count"]]
+        before += r["count"]
+    if not asked:
+        return df.limit(0).withColumn("n", F.lit(0).cast("bigint"))
+    held = dealt.filter(F.col("_rng").isin(sorted({a[0] for a in asked}))).withColumn(
+        "_at", F.row_number().over(Window.partitionBy("_rng").orderBy(*order_cols)))
+    return held.join(F.broadcast(spark.createDataFrame(asked, "_rng int, _at int, n bigint")), ["_rng", "_at"]).drop("_rng", "_at")

@@ -46,9 +46,11 @@ def approx_cost_quantiles(units: DataFrame, warehouse: DataFrame, accuracy: int
     cands = sketch.select("type_id", "n", F.posexplode("_q").alias("_i", "cand")).withColumn(
         "target", F.when(F.col("_i") < 2, F.lit(targets[0])).otherwise(F.lit(targets[1])))
     # One row per (type, candidate): a handful per node type, so broadcasting it is bounded.
-    share = u.join(F.broadcast(cands.select("type_id", "cand").distinct()), "type_id").groupBy("type_id", "cand").agg(
-        F.count(F.when(F.col("actual_cost") <= F.col("cand"), 1)).alias("_at"))
-    scored = cands.join(share, ["type_id", "cand"]).withColumn(
+    # Nodes without a type are a group too.
+    probe = cands.select(F.col("type_id").alias("_type"), F.col("cand").alias("_cand")).distinct()
+    share = u.join(F.broadcast(probe), F.col("type_id").eqNullSafe(F.col("_type"))).groupBy("_type", "_cand").agg(
+        F.count(F.when(F.col("actual_cost") <= F.col("_cand"), 1)).alias("_at"))
+    scored = cands.join(share, F.col("type_id").eqNullSafe(F.col("_type")) & (F.col("cand") == F.col("_cand"))).withColumn(
         "_err", F.abs(F.col("_at") / F.col("n") - F.col("target")))
     best = scored.groupBy("type_id", "n").agg(
         F.min_by("cand", F.struct(F.col("target") != targets[0], "_err", "cand")).alias("_p50"),

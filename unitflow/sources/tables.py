@@ -7,6 +7,7 @@ Every table is read with its declared schema, never inferred.  Integer ids are
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LONG = T.LongType()
@@ -64,6 +65,18 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# What a column takes where rows come without it.  A null that is given stays null.
+DEFAULTS = {"units": {"is_sold": False}}
+
+
+def with_defaults(rows: DataFrame, name: str) -> DataFrame:
+    """The rows in the declared columns and types of a table; absent columns get
+    their declared default, or null."""
+    values = DEFAULTS.get(name, {})
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(values.get(f.name))).cast(f.dataType).alias(f.name)
+                         for f in SCHEMAS[name]])
+
+
 # Node types of the warehouse tree, by type_id.
 LOCATION_TYPES = {
     1: "Production Facility",
