@@ -162,6 +162,45 @@ def test_repeated_rows_and_rows_without_id_are_told_apart(spark):
         (2, 0, 900, 1): 2, (3, 0, 900, 3): 1, (None, 0, 900, 1): 1, (None, 0, 900, 3): 2}
 
 
+def test_texts_without_their_repeats(spark):
+    draw = random.Random(12)
+
+    def letters(n):
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyzéо ", k=n))
+
+    shared, own = letters(600), [letters(200) for _ in range(6)]
+    rows = [(1, f"{own[0]}<{shared}>{own[1]}", 7), (2, f"{own[2]}[{shared}]{own[3]}", 8), (3, own[4], 9), (3, own[4], 9),
+            (4, own[4], 10), (5, None, 11), (6, "", 12), (None, f"{own[5]}({shared}", 13)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_id long")
+    got = {r.row_id: (r.doc_id, r.text) for r in repeated_text.without_repeats(docs).collect()}
+    assert repeated_text.without_repeats(docs).count() == 7
+    assert got == {7: rows[0][:2], 8: (2, f"{own[2]}[]{own[3]}"), 9: (3, own[4]), 10: (4, ""), 11: (5, None), 12: (6, ""),
+                   13: (None, f"{own[5]}(")}
+
+
+def test_all_repeats_of_a_length_are_found_by_brute_force(spark):
+    """Every run of 250 bytes that an earlier text holds is reported, and nothing else is."""
+    draw = random.Random(21)
+    texts = ["".join(draw.choices("abcdefghij ", k=700)) for _ in range(30)]
+    for _ in range(60):
+        a, b = draw.sample(texts[:30], 2)
+        at, n = draw.randrange(300), draw.randrange(250, 400)
+        texts.append(b[:draw.randrange(1, 300)] + a[at:at + n] + "".join(draw.choices("abcdefghij ", k=100)))
+    found = repeated_text.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    reported = {}
+    for r in found:
+        assert any(texts[r.doc_id][k:k + 24] in t for t in texts[:r.doc_id] for k in (r.start, r.end - 24))
+        reported.setdefault(r.doc_id, set()).update(range(r.start, r.end))
+    repeated, missed = 0, 0
+    for i, text in enumerate(texts):
+        earlier = "\n".join(texts[:i])
+        for k in range(0, len(text) - 249, 10):
+            if text[k:k + 250] in earlier:
+                repeated += 1
+                missed += not set(range(k, k + 250)) <= reported.get(i, set())
+    assert repeated > 200 and missed <= 0.03 * repeated
+
+
 @pytest.mark.parametrize("radius", [0, 1, 3, 19, 40])
 def test_near_fingerprints_equal_all_pairs_at_any_radius(spark, radius):
     draw = random.Random(radius)

@@ -2,7 +2,8 @@
 
 A gear rolling hash over the last 32 bytes cuts a text wherever its top bits are
 zero, so an insertion moves the cuts near it and no others.  Chunks are compared
-by a digest of their bytes and the window before them, so short ones do not meet by chance.  A passage is a run of neighbouring chunks that all occurred before:
+by a digest of their bytes and the window before them, so short ones do not meet by chance.
+A passage is a run of neighbouring chunks that all occurred before:
 in a document of a lower id, or earlier in the same one.  It is extended on both
 sides as far as its bytes equal those around its first occurrence.  Passages of
 fewer than ``least_bytes`` are then common phrases and stay.
@@ -24,12 +25,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StringType
 
 from unitflow.llm import words
 from unitflow.session import Scratch
 
-#: A cut wherever so many top bits are zero: a chunk has about 32 + 2^5 bytes.
+#: A cut wherever so many top bits are zero: a chunk has about 2^5 bytes.
 CUT_BITS = 5
 WINDOW = 32
 #: Common single lines stay below this.
@@ -119,18 +120,39 @@ def extended(runs: DataFrame, rows: DataFrame, scratch: Scratch) -> DataFrame:
         "end", F.col("end") + F.col("more_right"))
 
 
+def _row_id() -> Column:
+    """A key of each row from its id and text, so that no copy of the texts has to be written for one."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def _whole_copies(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """Of rows that are equal in id and text, all but one as one passage each, numbered by ``copy``."""
+    many = rows.groupBy("row_id", "doc_id").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).alias("end")).filter("n > 1")
+    earlier = passages.groupBy("row_id").agg(F.min("first_doc_id").alias("earlier"))
+    step = 10_000  # arrays stay short, however many copies there are
+    hops = F.explode(F.sequence(F.lit(1), F.col("n") - 1, F.lit(step))).alias("hop")
+    return many.join(earlier, "row_id", "left").select("*", hops).select("*", F.explode(
+        F.sequence("hop", F.least(F.col("hop") + step, F.col("n")) - 1)).alias("copy")).select(
+        "row_id", "copy", "doc_id", F.lit(0).alias("start"), "end", F.least("doc_id", "earlier").alias("first_doc_id"))
+
+
 def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES, scratch: Scratch | None = None) -> DataFrame:
-    """(row_id, doc_id, start, end, first_doc_id): each passage that occurred before, in
-    bytes, with the lowest document that its chunks were first seen in.  Repeated rows differ in ``row_id``."""
+    """(row_id, copy, doc_id, start, end, first_doc_id): each passage that occurred before, in
+    bytes, with the lowest document that its chunks were first seen in.
+
+    ``row_id`` is a hash of id and text; rows that are equal in both differ in ``copy``.
+    Digests are counted alone first, so only chunks that occur again are kept with their places.
+    """
     scratch = scratch or Scratch(docs.sparkSession, "chunks")
-    rows = scratch.write(docs.select(
-        F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), "text"), "texts")
-    found = scratch.write(chunks(rows), "chunks")
+    rows = docs.select(_row_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    twice = chunks(rows).groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest")
+    found = scratch.write(chunks(rows).join(twice, "digest"), "chunks")
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_id", "start")
-    first = found.groupBy("digest").agg(F.count("*").alias("n"), F.min(order).alias("first")).filter("n > 1").drop("n")
+    first = found.groupBy("digest").agg(F.min(order).alias("first"))
     again = found.join(first, "digest").filter(order > F.col("first"))
     row = Window.partitionBy("row_id").orderBy("start")
-    opens = F.when(F.col("start") == F.lag(F.col("start") + F.col("size")).over(row), 0).otherwise(1)
+    # Equal rows share a key, so their chunks come in groups of one start.
+    opens = F.when(F.col("start").isin(F.lag("start").over(row), F.lag(F.col("start") + F.col("size")).over(row)), 0).otherwise(1)
     runs = again.withColumn("opens", opens).withColumn("run", F.sum("opens").over(row))
 
     def border(at: Column, neighbour: str) -> Column:
@@ -146,14 +168,46 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES, scratch:
     apart = F.when(F.col("start") <= F.max("end").over(before), 0).otherwise(1)
     passages = extended(runs, rows, scratch).withColumn("apart", apart).withColumn(
         "passage", F.sum("apart").over(row.rowsBetween(Window.unboundedPreceding, 0)))
-    return passages.groupBy("row_id", "doc_id", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id")).filter(
-        F.col("end") - F.col("start") >= least_bytes).drop("passage")
+    passages = scratch.write(passages.groupBy("row_id", "doc_id", "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id")).select(
+        "row_id", F.lit(0).cast("long").alias("copy"), "doc_id", "start", "end", "first_doc_id"), "passages")
+    return passages.unionByName(_whole_copies(rows, passages)).filter(F.col("end") - F.col("start") >= least_bytes)
+
+
+@F.pandas_udf(StringType())
+def _without(text: pd.Series, spans: pd.Series) -> pd.Series:
+    """The texts without the given byte ranges; a character that lies only partly in one stays."""
+
+    def cut(data: bytes, places: list) -> str:
+        kept, at = [], 0
+        for start, end in sorted((p["start"], p["end"]) for p in places):
+            while start < end and data[start] & 0xC0 == 0x80:
+                start += 1
+            while start < end < len(data) and data[end] & 0xC0 == 0x80:
+                end -= 1
+            kept.append(data[at:start])
+            at = end
+        return b"".join([*kept, data[at:]]).decode()
+
+    return pd.Series([t if p is None else cut(t.encode(), p) for t, p in zip(text, spans, strict=True)], dtype=object)
+
+
+def without_repeats(docs: DataFrame, least_bytes: int = LEAST_BYTES, scratch: Scratch | None = None) -> DataFrame:
+    """``docs`` with every repeated passage cut out of its text, so that only the first occurrence stays.
+
+    Of rows that are equal in id and text one stays.  A text that repeats others as
+    a whole becomes empty; null stays null.  Other columns are kept as they are.
+    """
+    spans = repeated_passages(docs, least_bytes, scratch).filter("copy = 0").groupBy("row_id").agg(
+        F.collect_list(F.struct("start", "end")).alias("spans"))
+    rows = docs.select(_row_id().alias("row_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    whole = rows.dropDuplicates(["row_id"]).join(spans, "row_id", "left")
+    return whole.select(*[_without("row.text", "spans").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def find_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ``documents`` that repeat passages of earlier ones: how many bytes, where, and from which documents."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return repeated_passages(docs).groupBy("row_id", "doc_id").agg(
+    return repeated_passages(docs).groupBy("row_id", "copy", "doc_id").agg(
         F.sum(F.col("end") - F.col("start")).alias("repeated_bytes"),
-        F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("passages")).drop("row_id")
+        F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id"))).alias("passages")).drop("row_id", "copy")
