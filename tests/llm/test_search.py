@@ -11,7 +11,7 @@ import pytest
 
 from unitflow.llm import decontamination, near_duplicates, repeated_text
 from unitflow.llm.components import components
-from unitflow.llm.fingerprints import RADIUS, distance, fingerprint, near
+from unitflow.llm.fingerprints import RADIUS, distance, fingerprint, near, near_classes
 from unitflow.session import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -213,6 +213,14 @@ def test_near_fingerprints_equal_all_pairs_at_any_radius(spark, radius):
     assert {(int(r.fingerprint, 16), int(r.near_fingerprint, 16), r.distance) for r in found} == want
 
 
+def test_classes_near_the_asked_ones(spark):
+    prints = {1: "0" * 32, 2: "0" * 32, 3: "0" * 31 + "1", 4: "f" * 32, 5: "0" * 31 + "1", 6: "f" * 32}
+    rows = spark.createDataFrame(list(prints.items()), "doc_id long, fingerprint string")
+    found = near_classes(rows, rows.doc_id.isin(2, 3, 5), 1).collect()
+    assert {(r.class_id, r.asked_id, r.n_near, tuple(r.near_ids or ())) for r in found} == {
+        (1, 2, 4, (1, 3)), (3, 3, 4, (1, 3)), (4, None, None, ())}
+
+
 def test_edited_copies_are_near(spark):
     draw = random.Random(11)
     rows = []

@@ -140,5 +140,21 @@ def near(queries: DataFrame, all_rows: DataFrame, radius: int = RADIUS) -> DataF
     right = right.select("*", F.explode(F.array(*[entry(t, key) for t, key in enumerate(keys(b))])).alias("at")).select(
         "near_fingerprint", "n", "b0", "b1", "at.*")
     apart = F.bit_count(a[0].bitwiseXOR(b[0])) + F.bit_count(a[1].bitwiseXOR(b[1]))
-    return left.join(right, ["table", "key"]).filter(apart <= radius).select(
+    # Each fingerprint is many entries here, which size estimates leave out: never broadcast them.
+    return left.join(right.hint("merge"), ["table", "key"]).filter(apart <= radius).select(
         "fingerprint", "near_fingerprint", apart.alias("distance"), "n").distinct()
+
+
+def near_classes(rows: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+    """(fingerprint, class_id, asked_id, n_near, near_ids): documents of one fingerprint are a class, named by its lowest id.
+
+    ``asked_id`` is the lowest document of the class for which ``asked`` holds.
+    Classes that have one also get how many documents are near, and the classes
+    these are in, their own included; copies are not paired with each other.
+    """
+    classes = rows.groupBy("fingerprint").agg(
+        F.min("doc_id").alias("class_id"), F.min(F.when(asked, F.col("doc_id"))).alias("asked_id"))
+    names = classes.select(F.col("fingerprint").alias("near_fingerprint"), F.col("class_id").alias("near_id"))
+    found = near(classes.filter("asked_id is not null"), rows, radius).join(names, "near_fingerprint").groupBy("fingerprint").agg(
+        F.sum("n").alias("n_near"), F.sort_array(F.collect_list("near_id")).alias("near_ids"))
+    return classes.join(found, "fingerprint", "left")
