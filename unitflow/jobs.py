@@ -8,6 +8,7 @@ checkpoint folder and return the main result as a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from unitflow.functions.columns import moment
 from unitflow.operators import audit, network, sketches
 from unitflow.operators.ids import nth_rows, number_rows
-from unitflow.plans import reports, snapshot, statements
+from unitflow.plans import reports, snapshot, statements, upkeep
 from unitflow.plans.replay import (
     Dims,
     ReplayResult,
@@ -128,6 +129,64 @@ def replay_incremental(spark: SparkSession, base: str, cut: dt.datetime = MID_YE
     return first.status.unionByName(second.status)
 
 
+def nightly_product_view(spark: SparkSession, base: str, cut: dt.datetime = MID_YEAR) -> DataFrame:
+    """Units and their value by node type and sold flag, from one view read after each of two runs.
+
+    The view is defined once over the saved tables; a run saves them anew, and
+    the view then shows them as they stand without replaying a command.
+    """
+    t = Tables(spark, base)
+    dims, sc = Dims.of(t), Scratch(spark, "nightly")
+    saved = statements.SavedUnits(spark, sc.path("saved"))
+    view, figures = f"nightly_product_detail_{uuid.uuid4().hex[:12]}", []
+    state = opening_state(t.units, t.assembled, t.sale_order, t.sale_detail)
+    for run, commands in enumerate([t.commands.filter(F.col("ts") < moment(cut)), t.commands.filter(F.col("ts") >= moment(cut))], 1):
+        r = replay(spark, commands, state, dims, sc)
+        state = r.next_state(f"{sc.root}/state-{run}")
+        saved.save(r, run)
+        if run == 1:
+            reports.product_detail(saved, t.assembled, t.warehouse, t.product).createOrReplaceTempView(view)
+        else:
+            spark.catalog.refreshTable(view)
+        figures.append(sc.write(reports.holdings(spark.table(view)).select(F.lit(run).alias("run"), "*"), "figures"))
+    spark.catalog.dropTempView(view)
+    return figures[0].unionByName(figures[1])
+
+
+def transfer_outage(spark: SparkSession, base: str, start: dt.datetime = dt.datetime(2021, 6, 1),
+                    end: dt.datetime = dt.datetime(2021, 7, 1)) -> DataFrame:
+    """Sales per product and node as they were, and as they would have been without transfers from start to end."""
+    left_out = (F.col("kind") == "T") & (F.col("ts") >= moment(start)) & (F.col("ts") < moment(end))
+    outage = Tables(spark, base).commands.filter(~left_out)
+    return upkeep.compare_sales(_replay(spark, base), _replay(spark, base, outage, "outage"), "_outage")
+
+
+def merge_duplicate_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers merged into another of the same passport number, and how many rows moved with them.
+
+    Writes the customers that stay, and sales and commands under their ids.
+    """
+    t = Tables(spark, base)
+    sc = Scratch(spark, "customers")
+    merged = sc.write(upkeep.merged_customers(t.buyer), "merged")
+    t.buyer.join(merged, "customer_id", "left_anti").write.parquet(sc.path("buyer"))
+    moved = {"orders": t.sale_order, "past_lines": t.past_sale, "log_commands": t.commands}
+    for name, rows in moved.items():
+        upkeep.with_kept_customers(rows, merged).write.parquet(sc.path(name))
+    return upkeep.customer_rows(merged, moved)
+
+
+def record_missing_units(spark: SparkSession, base: str) -> DataFrame:
+    """The new snapshot of the unit table, with the assembled units that it had never recorded."""
+    t = Tables(spark, base)
+    return Scratch(spark, "units").write(upkeep.with_missing_units(t.units, t.assembled, t.sale_detail), "units")
+
+
+def unit_cost_audit(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return upkeep.unit_cost_audit(t.units, t.assembled, t.warehouse, Scratch(spark, "unit-costs"))
+
+
 def stock_as_of(spark: SparkSession, base: str, as_of: dt.datetime = MID_YEAR) -> DataFrame:
     cmds = Tables(spark, base).commands.filter(F.col("ts") <= moment(as_of))
     return _replay(spark, base, cmds, "as-of").stock_balance()

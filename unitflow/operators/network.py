@@ -11,6 +11,7 @@ loops are found by pointer jumping, which needs only log2(n) joins.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import DataFrame
@@ -163,6 +164,25 @@ def walk_network(warehouse: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.write(reached.unionByName(hanging).select(*_PATH_COLS), "paths")
 
 
+def ancestors(warehouse: DataFrame, scratch: Scratch) -> DataFrame:
+    """(warehouse_id, ancestor_id, hops): every node with itself and all nodes up its supplier links.
+
+    A walk ends at a node without a supplier in the table, or where it would
+    enter a node again, so each ancestor comes once with its fewest hops.
+    """
+    links = warehouse.select(F.col("warehouse_id").alias("at"), F.col("supplier_id").alias("up")).filter("up is not null")
+    links = links.join(warehouse.select(F.col("warehouse_id").alias("up")), "up", "left_semi")
+    walks = scratch.write(warehouse.filter("warehouse_id is not null").select(
+        "warehouse_id", F.col("warehouse_id").alias("at"), F.array("warehouse_id").alias("path")), "walks")
+    found = []
+    while not walks.isEmpty():
+        found.append(walks.select("warehouse_id", F.col("at").alias("ancestor_id"), (F.size("path") - 1).alias("hops")))
+        walks = scratch.write(walks.join(links, "at").filter(~F.array_contains("path", F.col("up"))).select(
+            "warehouse_id", F.col("up").alias("at"), F.concat("path", F.array("up")).alias("path")), "walks")
+    return functools.reduce(DataFrame.unionByName, found, walks.select(
+        "warehouse_id", F.col("at").alias("ancestor_id"), F.size("path").alias("hops")))
+
+
 def supply_chain(
     warehouse: DataFrame, country: DataFrame, continent: DataFrame, scratch: Scratch
 ) -> DataFrame:

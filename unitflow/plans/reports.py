@@ -54,6 +54,12 @@ def product_detail(r: ReplayResult, assembled: DataFrame, warehouse: DataFrame,
     )
 
 
+def holdings(detail: DataFrame) -> DataFrame:
+    """How many units the product detail holds per node type and sold flag, and what they cost."""
+    return detail.groupBy("location_type", "is_sold").agg(
+        F.count("*").alias("units"), F.coalesce(F.sum("actual_cost"), zero()).cast(MONEY_TYPE).alias("value"))
+
+
 def retail_units(detail: DataFrame) -> DataFrame:
     """Units at retail stores, sold or not: location type starting with R."""
     return detail.filter(F.col("location_type").ilike("R%"))

@@ -63,6 +63,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("sale_no", LONG), ("product_id", LONG), ("serial", TEXT),
         ("sale_price", T.DecimalType(7, 2)),
     ),
+    "past_sale": _schema(
+        ("line_id", LONG), ("sold_ts", STAMP), ("product_id", LONG), ("warehouse_id", LONG),
+        ("customer_id", LONG), ("sale_price", T.DecimalType(7, 2)), ("returned_ts", STAMP),
+    ),
 }
 
 # What a column takes where rows come without it.  A null that is given stays null.
