@@ -3,10 +3,12 @@
 Customers, units and serials of the small tables are made up for the tests.
 """
 
+import datetime as dt
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+import seqmodel
 from pyspark.sql import functions as F
 
 from unitflow import jobs
@@ -103,11 +105,19 @@ def test_nightly_view_shows_each_run(spark, data_dir):
         assert found[run] == {tuple(r) for r in reports.holdings(detail).collect()}
 
 
-def test_outage_compares_two_replays(spark, data_dir):
+def test_sales_without_transfers_equal_two_sequential_replays(spark, data_dir):
     base = f"{data_dir}/sf0.001"
-    sold = Counter((m.product_id, m.from_id) for m in jobs.replay_movements(spark, base).filter("kind = 'S'").collect())
-    found = jobs.transfer_outage(spark, base).collect()
-    assert {(r.product_id, r.warehouse_id): r.sold for r in found if r.sold} == sold
-    assert any(r.sold != r.sold_outage for r in found)
-    same = jobs.transfer_outage(spark, base, jobs.YEAR_END, jobs.YEAR_END).collect()
-    assert all((r.sold, r.revenue) == (r.sold_outage, r.revenue_outage) for r in same)
+    start, end = dt.datetime(2021, 1, 1), jobs.YEAR_END
+    commands = seqmodel.load(base, "commands")
+    left = [c for c in commands if c["kind"] != "T" or not start <= c["ts"].replace(tzinfo=None) < end]
+    product, want = {c["seq"]: c["product_id"] for c in commands}, {}
+    for k, log in enumerate((commands, left)):
+        for m in seqmodel.run(base, commands=log)["moves"]:
+            if m["kind"] == "S":
+                totals = want.setdefault((product[m["seq"]], m["from_id"]), [0, 0, Decimal("0.00"), Decimal("0.00")])
+                totals[k] += 1
+                totals[2 + k] += m["amount"] or 0
+    found = {(r.product_id, r.warehouse_id): [r.sold, r.sold_outage, r.revenue, r.revenue_outage]
+             for r in jobs.transfer_outage(spark, base, start, end).collect()}
+    assert found == want
+    assert any(sold != outage for sold, outage, *_ in found.values())
