@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from unitflow.functions.columns import markup
 from unitflow.operators.network import ancestors
-from unitflow.plans.replay import ReplayResult
+from unitflow.plans.replay import ReplayResult, total
 from unitflow.plans.snapshot import zero
 from unitflow.session import Scratch
 from unitflow.sources.tables import MONEY_TYPE, with_defaults
@@ -82,8 +82,8 @@ def compare_sales(real: ReplayResult, other: ReplayResult, suffix: str) -> DataF
     """Units sold and their revenue per product and selling node in two replays, the other's with ``suffix``."""
 
     def sales(r: ReplayResult, end: str) -> DataFrame:
-        return r.movements.filter("kind = 'S'").groupBy("product_id", F.col("from_id").alias("warehouse_id")).agg(
-            F.count("*").alias(f"sold{end}"), F.coalesce(F.sum("amount"), zero()).cast(MONEY_TYPE).alias(f"revenue{end}"))
+        return r.unit_moves.filter("kind = 'S'").groupBy("product_id", F.col("from_id").alias("warehouse_id")).agg(
+            F.sum("n").alias(f"sold{end}"), F.coalesce(total(), zero()).cast(MONEY_TYPE).alias(f"revenue{end}"))
 
     both = sales(real, "").join(sales(other, suffix), ["product_id", "warehouse_id"], "full")
     return both.select("product_id", "warehouse_id", *[
