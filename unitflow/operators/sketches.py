@@ -1,7 +1,7 @@
 """Approximate summaries with bounded memory: distinct counts, quantiles,
 heavy hitters.
 
-Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna summary
+Distinct counts use HyperLogLog sketches and quantiles the Greenwald-Khanna summary
 behind ``percentile_approx``, both built-in mergeable aggregates.  Heavy
 hitters use the Misra-Gries summary: each partition keeps at most ``k``
 counters, partition summaries are merged, and every estimate undercounts by
@@ -18,12 +18,16 @@ from unitflow.functions.columns import month_start
 from unitflow.session import Scratch
 
 
-def approx_distinct_buyers(commands: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers per selling node and month of the sale commands."""
+def approx_distinct_buyers(commands: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per selling node and month of the sale commands.
+
+    A sketch of few customers holds just those, so many small groups need little
+    memory; one of many has 2^lg_k registers and a standard error of under 1 %.
+    """
     s = commands.distinct().filter(
         (F.col("kind") == "S") & F.col("warehouse_id").isNotNull() & F.col("customer_id").isNotNull())
     return s.groupBy("warehouse_id", month_start(F.col("ts")).alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("buyers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(lg_k))).cast("bigint").alias("buyers"))
 
 
 def approx_cost_quantiles(units: DataFrame, warehouse: DataFrame, accuracy: int = 10000,
