@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from unitflow.functions.columns import trimmed_length
+from unitflow.session import Scratch
 from unitflow.sources.tables import SCHEMAS, with_defaults
 
 MISSING, BAD_TYPE, TOO_LONG = "missing_field", "bad_type", "too_long"
@@ -54,10 +55,12 @@ def load_commands(spark: SparkSession, source: str, table: str, quarantine: str,
     """Load command records from the text files in ``source``.
 
     Rows that fit are written to ``table``; other records to ``quarantine`` as
-    received, with their problem.  Returns a row per record.
+    received, with their problem.  Returns a row per record.  Records are parsed
+    once; all three results are read from the parsed rows.
     """
     lines = spark.read.option("lineSep", record_end).text(source)
-    rows = typed_records(lines, SCHEMAS["commands"], COMMAND_LENGTHS)
+    parsed = typed_records(lines, SCHEMAS["commands"], COMMAND_LENGTHS)
+    rows = Scratch(spark, "parsed").write(parsed.withColumn("value", F.when(F.col("problem").isNotNull(), F.col("value"))), "rows")
     with_defaults(rows.filter(F.col("problem").isNull()).drop("value", "problem"), "commands").write.parquet(table)
     rows.filter(F.col("problem").isNotNull()).select(F.col("value").alias("record"), "problem").write.parquet(quarantine)
     return rows.drop("value")
