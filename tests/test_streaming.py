@@ -97,3 +97,12 @@ def test_two_runs_equal_one(spark, data_dir):
     two = {tuple(r) for r in jobs.replay_incremental(spark, base).collect()}
     one = {tuple(r) for r in replay_tables(spark, base).status.collect()}
     assert two == one
+
+
+def test_seen_keys_of_a_day_lie_in_one_file(spark, tmp_path):
+    from unitflow.streaming.source import keep_seen
+
+    # Made up for the test.
+    rows = spark.range(100, numPartitions=5).selectExpr("id seq", "cast(concat('2021-03-0', 1 + id % 3) as timestamp_ntz) ts")
+    keep_seen(rows, str(tmp_path / "seen"), 0)
+    assert len(list((tmp_path / "seen").rglob("*.parquet"))) == 3
