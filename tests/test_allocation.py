@@ -49,3 +49,17 @@ def test_a_busy_key_in_pieces_equals_one_fold(spark, plenty, least_whole):
     covered = spark.read.parquet(f"{scratch.root}/002-covered")
     pieces = spark.read.parquet(f"{scratch.root}/001-pieces").select("grp", "piece").distinct().count()
     assert covered.count() >= least_whole * pieces
+
+
+def test_runs_of_units_meet_the_slots_of_their_ranks(spark, monkeypatch):
+    monkeypatch.setattr(al, "BLOCK", 7)  # runs cross blocks
+    none = "cast(null as bigint)"
+    units = spark.createDataFrame([(1, 5, 1, 10, "a"), (1, 5, 11, 3, "b"), (1, 6, 1, 2, "c")], "product_id long, node long, rank long, n long, code string")
+    units = units.selectExpr("*", f"{none} work_id", "0L unit_no", "1.00BD cost", f"{none} arr_seq", f"{none} arr_ord", f"{none} made_at", "0 hops")
+    slots = spark.createDataFrame([(1, 5, 1, 4, 101), (1, 5, 5, 8, 102), (1, 6, 1, 1, 103)], "product_id long, node long, rank long, n long, seq long")
+    slots = slots.selectExpr("*", f"{al.TRANSFER} etype", "9L dest", f"{none} next_rank")
+    runs = al.match_units(units, slots).collect()
+    assert len(runs) < 13
+    found = sorted((r.seq, r.ordinal + i, r.code, r.unit_no + i) for r in runs for i in range(r.n))
+    assert found == [*((101, k + 1, "a", k) for k in range(4)), *((102, k + 1, "a", k + 4) for k in range(6)),
+                     (102, 7, "b", 0), (102, 8, "b", 1), (103, 1, "c", 0)]
