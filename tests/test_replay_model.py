@@ -4,7 +4,7 @@ import pytest
 import seqmodel
 from pyspark.sql import functions as F
 
-from unitflow.plans.replay import replay_tables
+from unitflow.plans.replay import opening_units, replay_tables
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -61,3 +61,22 @@ def test_quantities_match_no_unit(spark, data_dir):
     assert reports.stockout_report(r).count() > 0
     with pytest.raises(AssertionError):
         r.movements.count()
+
+
+def test_opening_units_are_dealt_once(spark):
+    rows = [("a", 1, 1, 5, False), ("a", 1, 1, 5, False), ("b", 1, 1, 5, False), ("b", 1, 2, 5, False), ("c", 2, 1, None, None),
+            (None, 1, 1, 5, False), (None, 2, 1, 5, False)]
+    units = spark.createDataFrame(rows, "serial string, product_id bigint, warehouse_id bigint, actual_cost int, is_sold boolean")
+    kept = opening_units(units)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], *rows[4:]], key=str)
+
+
+def test_flows_need_no_reference_numbers(spark, data_dir):
+    from unitflow.plans import reports
+    from unitflow.session import list_names
+
+    r = replay_tables(spark, f"{data_dir}/sf0.001")
+    assert reports.node_flow(r).count() > 0
+    tables = [set(spark.read.parquet(f"{r.scratch.root}/{name}").columns) for name in list_names(spark, r.scratch.root)]
+    assert not [t for t in tables if {"from_id", "reference_no"} <= t]

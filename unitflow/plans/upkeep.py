@@ -82,7 +82,7 @@ def compare_sales(real: ReplayResult, other: ReplayResult, suffix: str) -> DataF
     """Units sold and their revenue per product and selling node in two replays, the other's with ``suffix``."""
 
     def sales(r: ReplayResult, end: str) -> DataFrame:
-        return r.unit_moves.filter("kind = 'S'").groupBy("product_id", F.col("from_id").alias("warehouse_id")).agg(
+        return r.stock_moves.filter("kind = 'S'").groupBy("product_id", F.col("from_id").alias("warehouse_id")).agg(
             F.sum("n").alias(f"sold{end}"), F.coalesce(total(), zero()).cast(MONEY_TYPE).alias(f"revenue{end}"))
 
     both = sales(real, "").join(sales(other, suffix), ["product_id", "warehouse_id"], "full")
