@@ -241,8 +241,9 @@ def stock_aging(r: ReplayResult, at: dt.datetime = dt.datetime(2022, 1, 1)) -> D
 def replay_invariant_check(r: ReplayResult, units: DataFrame) -> DataFrame:
     """Counts of violations of the laws a replayed state keeps; all zero when right."""
     state = r.unit_runs
-    stock = r.stock_balance()
-    m = r.all_moves
+    # Both are read by several checks, each of which would work them out again.
+    stock = r.scratch.write(r.stock_balance(), "balance")
+    m = r.scratch.write(r.all_moves.select("seq", "kind", "product_id", "from_id", "to_id", "n", "amount"), "all_moves")
 
     # Stock never below zero: opening on-hand plus a running sum of per-command deltas.
     deltas = (
