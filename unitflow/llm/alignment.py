@@ -43,6 +43,8 @@ MOST_UNITS = 400_000
 RUN = 100
 #: Documents whose links are looked up together.
 ROWS = 500
+#: Bytes of text that are aligned together.
+SLICE = 512 << 10
 
 #: Last bytes of characters that count as white space beyond ASCII, and the bytes before those.
 _WIDE_SPACE = np.isin(np.arange(256), [0x85, 0xA0, *range(0x80, 0x8B), 0xA8, 0xA9, 0xAF, 0x9F])
@@ -235,7 +237,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, scratch: Scratch) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text", 1 << 20):
+            for part in words.slices(batch, "text", SLICE):
                 found = aligned(part.column("text"), encoder(byte_file, piece_file))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *found.values()], names=["doc_id", *found])
 

@@ -36,17 +36,23 @@ def kept(key: Hashable, make: Callable[[], Any]) -> Any:
 
 def forget() -> None:
     """Free what an earlier operator kept, as workers live on when it is done."""
-    _KEPT.clear()
+    if _KEPT:
+        _KEPT.clear()
+        pa.default_memory_pool().release_unused()
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that each slice holds about ``most_bytes`` of text (one row at least)."""
+    """Cut a batch so that each slice holds about ``most_bytes`` of text (one row at least).
+
+    What a slice needed goes back to the system after it: workers wait for their next task with little memory.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most_bytes
     edges = np.flatnonzero(np.diff(part)) + 1
     for a, b in zip([0, *edges], [*edges, len(sizes)], strict=True):
         if b > a:
             yield batch.slice(a, b - a)
+            pa.default_memory_pool().release_unused()
 
 
 def folded(texts: pa.Array, table: np.ndarray = LOWER) -> pa.Array:
