@@ -38,3 +38,17 @@ def test_running_total_matches_a_loop(spark):
         acc[k] = acc.get(k, 0) + d
         want[(k, seq)] = acc[k]
     assert got == want
+
+
+def test_offsets_are_sent_to_the_rows(spark):
+    from unitflow.operators.ids import running_total
+
+    df = spark.range(0, 3000).select((F.col("id") % 700).alias("k"), "id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for numbered in (number_rows(df, ["id"], by=["k"], ranges=6), running_total(df, "id", ["id"], by=["k"], ranges=6)):
+            assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+            assert numbered.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

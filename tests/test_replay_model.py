@@ -80,3 +80,13 @@ def test_flows_need_no_reference_numbers(spark, data_dir):
     assert reports.node_flow(r).count() > 0
     tables = [set(spark.read.parquet(f"{r.scratch.root}/{name}").columns) for name in list_names(spark, r.scratch.root)]
     assert not [t for t in tables if {"from_id", "reference_no"} <= t]
+
+
+def test_units_are_written_once_and_not_again_for_each_level(spark, data_dir):
+    from unitflow.session import list_names
+
+    r = replay_tables(spark, f"{data_dir}/sf0.001")
+    assert r.unit_state().count() > 0
+    assert "Exchange" not in r.state.units._jdf.queryExecution().executedPlan().toString()
+    tables = [set(spark.read.parquet(f"{r.scratch.root}/{name}").columns) for name in list_names(spark, r.scratch.root)]
+    assert len([t for t in tables if {"code", "rank", "gone"} <= t]) <= 2  # units on hand, ranked and with what leaves their node
